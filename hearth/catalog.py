@@ -12,8 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearth.plans import anticipation, discount, premium, segments, serving, silver, spatial, temporal
 from hearth.plans import gold as gold_plan
-from hearth.plans import silver
 from hearth.session import output_dir
 from hearth.sources.tables import Landing
 
@@ -69,3 +69,234 @@ def latest_certificates(spark: SparkSession, root: str) -> DataFrame:
 def gold_indicators(spark: SparkSession, root: str) -> DataFrame:
     """The gold table of department-quarter indicators."""
     return gold(spark, root)
+
+
+# Energy discount ------------------------------------------------------------------------
+
+def energy_discount(spark: SparkSession, root: str) -> DataFrame:
+    """Mean price of sales paired by commune with D, F and G certificates, and the discounts."""
+    return discount.energy_discount(silver_sales(spark, root), silver_certificates(spark, root))
+
+
+def energy_discount_full_code(spark: SparkSession, root: str) -> DataFrame:
+    """The energy discount with sale communes rebuilt as full five-character codes."""
+    return discount.energy_discount_full_code(silver_sales(spark, root), silver_certificates(spark, root))
+
+
+def commune_class_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Size of the sale-certificate pairing per commune and class."""
+    return discount.commune_class_pairs(silver_sales(spark, root), silver_certificates(spark, root))
+
+
+# Green premium --------------------------------------------------------------------------
+
+def premium_by_period(spark: SparkSession, root: str) -> DataFrame:
+    return premium.premium_by_period(gold(spark, root))
+
+
+def premium_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return premium.premium_by_department(gold(spark, root))
+
+
+def premium_summary(spark: SparkSession, root: str) -> DataFrame:
+    return premium.premium_summary(gold(spark, root))
+
+
+# Price over time ------------------------------------------------------------------------
+
+def price_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    return temporal.price_by_quarter(gold(spark, root))
+
+
+def price_growth(spark: SparkSession, root: str) -> DataFrame:
+    return temporal.price_growth(gold(spark, root))
+
+
+def class_totals_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    return temporal.class_totals_by_quarter(gold(spark, root))
+
+
+def growth_summary(spark: SparkSession, root: str) -> DataFrame:
+    return temporal.growth_summary(gold(spark, root))
+
+
+# Differences between departments --------------------------------------------------------
+
+def spatial_price_stats(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.spatial_price_stats(gold(spark, root))
+
+
+def class_totals_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.class_totals_by_department(gold(spark, root))
+
+
+def sales_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.sales_concentration(gold(spark, root))
+
+
+def price_certificate_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.price_certificate_correlation(gold(spark, root))
+
+
+def spatial_extremes(spark: SparkSession, root: str) -> DataFrame:
+    return spatial.spatial_extremes(gold(spark, root))
+
+
+# Price-proxy segmentations --------------------------------------------------------------
+
+def size_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segments.size_segments(gold(spark, root))
+
+
+def size_department_detail(spark: SparkSession, root: str) -> DataFrame:
+    return segments.size_department_detail(gold(spark, root))
+
+
+def size_class_totals(spark: SparkSession, root: str) -> DataFrame:
+    return segments.size_class_totals(gold(spark, root))
+
+
+def size_energy_ratios(spark: SparkSession, root: str) -> DataFrame:
+    return segments.size_energy_ratios(gold(spark, root))
+
+
+def size_members(spark: SparkSession, root: str) -> DataFrame:
+    return segments.size_members(gold(spark, root))
+
+
+def type_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segments.type_segments(gold(spark, root))
+
+
+def type_department_detail(spark: SparkSession, root: str) -> DataFrame:
+    return segments.type_department_detail(gold(spark, root))
+
+
+def type_class_totals(spark: SparkSession, root: str) -> DataFrame:
+    return segments.type_class_totals(gold(spark, root))
+
+
+def type_energy_ratios(spark: SparkSession, root: str) -> DataFrame:
+    return segments.type_energy_ratios(gold(spark, root))
+
+
+def type_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return segments.type_volatility(gold(spark, root))
+
+
+def type_members(spark: SparkSession, root: str) -> DataFrame:
+    return segments.type_members(gold(spark, root))
+
+
+def density_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segments.density_segments(gold(spark, root))
+
+
+def density_department_detail(spark: SparkSession, root: str) -> DataFrame:
+    return segments.density_department_detail(gold(spark, root))
+
+
+def density_class_totals(spark: SparkSession, root: str) -> DataFrame:
+    return segments.density_class_totals(gold(spark, root))
+
+
+def density_energy_ratios(spark: SparkSession, root: str) -> DataFrame:
+    return segments.density_energy_ratios(gold(spark, root))
+
+
+def density_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return segments.density_correlation(gold(spark, root))
+
+
+def density_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return segments.density_concentration(gold(spark, root))
+
+
+def density_members(spark: SparkSession, root: str) -> DataFrame:
+    return segments.density_members(gold(spark, root))
+
+
+def tier_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segments.tier_segments(gold(spark, root))
+
+
+def tier_department_detail(spark: SparkSession, root: str) -> DataFrame:
+    return segments.tier_department_detail(gold(spark, root))
+
+
+def tier_class_totals(spark: SparkSession, root: str) -> DataFrame:
+    return segments.tier_class_totals(gold(spark, root))
+
+
+def tier_energy_ratios(spark: SparkSession, root: str) -> DataFrame:
+    return segments.tier_energy_ratios(gold(spark, root))
+
+
+def tier_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return segments.tier_volatility(gold(spark, root))
+
+
+def tier_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return segments.tier_correlation(gold(spark, root))
+
+
+def tier_members(spark: SparkSession, root: str) -> DataFrame:
+    return segments.tier_members(gold(spark, root))
+
+
+# Regulatory anticipation ----------------------------------------------------------------
+
+def period_energy_effect(spark: SparkSession, root: str) -> DataFrame:
+    return anticipation.period_energy_effect(gold(spark, root))
+
+
+def department_trends(spark: SparkSession, root: str) -> DataFrame:
+    return anticipation.department_trends(gold(spark, root))
+
+
+def department_trends_label_aligned(spark: SparkSession, root: str) -> DataFrame:
+    return anticipation.department_trends_label_aligned(gold(spark, root))
+
+
+def anticipation_signals(spark: SparkSession, root: str) -> DataFrame:
+    return anticipation.anticipation_signals(gold(spark, root))
+
+
+def market_stability(spark: SparkSession, root: str) -> DataFrame:
+    return anticipation.market_stability(gold(spark, root))
+
+
+def anticipation_summary(spark: SparkSession, root: str) -> DataFrame:
+    return anticipation.anticipation_summary(gold(spark, root))
+
+
+# Dashboard ------------------------------------------------------------------------------
+
+def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return serving.headline_metrics(gold(spark, root))
+
+
+def price_series(spark: SparkSession, root: str) -> DataFrame:
+    return serving.price_series(gold(spark, root))
+
+
+def mean_class_shares(spark: SparkSession, root: str) -> DataFrame:
+    return serving.mean_class_shares(gold(spark, root))
+
+
+def price_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return serving.price_by_department(gold(spark, root))
+
+
+def sales_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return serving.sales_by_department(gold(spark, root))
+
+
+def gold_detail(spark: SparkSession, root: str) -> DataFrame:
+    return serving.gold_detail(gold(spark, root))
+
+
+def scope_check(spark: SparkSession, root: str) -> DataFrame:
+    """Departments of gold against the departments flagged as the default scope."""
+    expected = _landing(spark, root).scope_departments().withColumnRenamed("dept_code", "departement")
+    return serving.scope_check(gold(spark, root), expected)

@@ -102,7 +102,7 @@ def value_counts(df: DataFrame, keys: Sequence[str], column: str, count_alias: s
     return with_share.where(F.col(column).isNotNull())
 
 
-def arg_extreme(df: DataFrame, key: str, metric: str, highest: bool = True) -> Column:
+def arg_extreme(key: str, metric: str, highest: bool = True) -> Column:
     """Aggregate giving the key of the highest (or lowest) non-null metric.
 
     A tie goes to the smallest key.
