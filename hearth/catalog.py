@@ -9,6 +9,7 @@ folder (``spark.checkpoint.dir``) at a stable place, so a rerun replaces its out
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,8 +38,31 @@ def silver_certificates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold over the silver tables of the default parameters."""
-    return gold_plan.gold_indicators(silver_sales(spark, root), silver_certificates(spark, root))
+    """Gold over the silver tables of the default parameters, computed once.
+
+    Gold is small (one row per department and quarter) and every analysis reads it
+    several times, so it is checkpointed to the shared folder: the raw tables are
+    cleaned and aggregated once, and the analyses run on the stored rows. The raw
+    line count, read from Parquet metadata, bounds the size of any cell.
+    """
+    land = _landing(spark, root)
+    records = land.sale_records()
+    table = gold_plan.gold_indicators(silver.clean_sales(records), silver.clean_certificates(land.certificate_docs()),
+                                      row_bound=records.count())
+    return stored(table)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written to a new folder of the shared folder and read back.
+
+    Unlike an uncached ``checkpoint()``, which runs the plan once to count and again
+    to write, the write runs it once. The lineage is cut: a lost executor later
+    re-reads the stored files instead of recomputing from the raw tables.
+    """
+    spark = df.sparkSession
+    path = output_dir(spark, "stored", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # Silver stage ---------------------------------------------------------------------------

@@ -18,9 +18,18 @@ def lake_bucket(path: Column | str) -> Column:
 
 
 def lake_key(path: Column | str) -> Column:
-    """The object key: the path after ``<scheme>://<bucket>/``; a plain path is its own key."""
+    """The object key: the path after ``<scheme>://<bucket>/``; a plain path is its own key.
+
+    Plain string positions rather than a regular expression, since the key of
+    every raw line's file is taken.
+    """
     p = _col(path)
-    return F.when(p.rlike(_URI), F.regexp_extract(p, _URI, 2)).otherwise(F.regexp_replace(p, "^/+", ""))
+    sep = F.instr(p, "://")
+    has_scheme = (sep > 1) & (F.instr(p, "/") == sep + 1)
+    after_scheme = F.substring(p, sep + 3, F.length(p))
+    slash = F.instr(after_scheme, "/")
+    key = F.when(slash > 0, F.substring(after_scheme, slash + 1, F.length(after_scheme))).otherwise(F.lit(""))
+    return F.when(has_scheme, key).otherwise(F.ltrim(p, F.lit("/")))
 
 
 def path_segment(key: Column | str, index: int) -> Column:

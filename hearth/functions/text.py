@@ -13,9 +13,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white space characters stripped from raw codes: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind (``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind (``trim`` keeps tabs).
+
+    A character-set trim, not a regular expression, so it stays cheap per row.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_code(c: Column | str) -> Column:
@@ -27,7 +35,9 @@ def clean_code(c: Column | str) -> Column:
     ``" 59183 "``, ``59183.0`` and ``"59183.0"`` all give ``59183``.
     """
     stripped = strip_space(c)
-    no_fraction = F.regexp_replace(stripped, r"^(\d*)\.0$", "$1")
+    # The pattern is only tried on the few values that end in ".0".
+    whole_float = stripped.endswith(".0") & stripped.rlike(r"^\d*\.0$")
+    no_fraction = F.when(whole_float, F.substring(stripped, F.lit(1), F.length(stripped) - 2)).otherwise(stripped)
     return F.when(no_fraction == "", F.lit(None).cast("string")).otherwise(no_fraction)
 
 

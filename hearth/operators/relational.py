@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,18 @@ def require_columns(df: DataFrame, names: Sequence[str], what: str = "input") ->
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def pinned_select(df: DataFrame, keep: Sequence[str], computed: dict[str, Column]) -> DataFrame:
+    """``keep`` and the ``computed`` columns, evaluated at this point of the plan.
+
+    The computed columns come out of a one-row generator. A later filter on them
+    therefore stays above it: without the generator Catalyst would push the filter
+    below an aggregation or copy a costly expression (a JSON parse, a path parse)
+    into every condition that reads it.
+    """
+    row = F.struct(*[c.alias(name) for name, c in computed.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
 def resolve_column(df: DataFrame, candidates: Sequence[str]) -> str:
     """The first spelling of a column that the input has."""
     for name in candidates:

@@ -48,16 +48,21 @@ def discount_from_pairs(pairs: DataFrame, classes: Sequence[str] = DISCOUNT_CLAS
     The discount ``(ref - x) / ref * 100`` uses the rounded means; it is null for the
     reference class and for every class when the reference has no pair.
     """
-    per_class = (pairs.where(F.col("classe").isin(*classes))
-                 .groupBy("classe")
-                 .agg(F.sum("nb_paires").alias("nb_paires"), F.sum("prix_m2_somme").alias("_sum"))
-                 .where(F.col("nb_paires") > 0)
-                 .select("classe", "nb_paires",
-                         round_half_even(F.col("_sum") / F.col("nb_paires"), 2).alias("prix_m2_moyen")))
-    ref_mean = per_class.where(F.col("classe") == reference).select(F.max("prix_m2_moyen")).scalar()
-    discount = F.when((F.col("classe") != reference) & (ref_mean != 0),
-                      round_half_even((ref_mean - F.col("prix_m2_moyen")) / ref_mean * 100, 2))
-    return per_class.select("classe", "nb_paires", "prix_m2_moyen", discount.alias("decote_pct"))
+    # One aggregation gives every class's pairs and price sum, so the reference
+    # mean is at hand without a second pass over the pairs.
+    sums = pairs.agg(*[agg for c in classes for agg in (
+        F.coalesce(F.sum(F.when(F.col("classe") == c, F.col("nb_paires"))), F.lit(0)).alias(f"_n_{c}"),
+        F.sum(F.when(F.col("classe") == c, F.col("prix_m2_somme"))).alias(f"_s_{c}"))])
+    mean = {c: round_half_even(F.col(f"_s_{c}") / F.col(f"_n_{c}"), 2) for c in classes}
+    ref = F.when(F.col(f"_n_{reference}") > 0, mean[reference])
+    rows = F.array(*[F.struct(
+        F.lit(c).alias("classe"),
+        F.col(f"_n_{c}").cast("long").alias("nb_paires"),
+        mean[c].alias("prix_m2_moyen"),
+        (F.when((ref != 0), round_half_even((ref - mean[c]) / ref * 100, 2)) if c != reference
+         else F.lit(None).cast("double")).alias("decote_pct"),
+    ) for c in classes])
+    return sums.select(F.inline(rows)).where(F.col("nb_paires") > 0)
 
 
 def energy_discount(sales: DataFrame, certificates: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from hearth.config import ENERGY_CLASSES
 from hearth.functions.dates import year_from_quarter
 from hearth.functions.numeric import round_half_even
 from hearth.operators.aggregate import INLINE_MEDIAN_LIMIT, exact_median
+from hearth.operators.aggregate import median_strategy as pick_median_strategy
 from hearth.operators.relational import require_columns
 from hearth.plans.lake_sql import with_gold
 from hearth.schemas import GOLD, GOLD_PARTITIONS
@@ -26,14 +27,21 @@ SILVER_CERTIFICATES_REQUIRED = ("tv016_departement_code", "trimestre", "classe_c
 
 
 def sales_by_quarter(sales: DataFrame, median_strategy: str = "auto",
-                     median_limit: int = INLINE_MEDIAN_LIMIT) -> DataFrame:
-    """Per cell: sale count and the exact median and mean price per m², rounded to whole numbers."""
+                     median_limit: int = INLINE_MEDIAN_LIMIT, row_bound: int | None = None) -> DataFrame:
+    """Per cell: sale count and the exact median and mean price per m², rounded to whole numbers.
+
+    ``row_bound`` is an upper bound on the number of sales, such as the row count
+    of the raw lines read from Parquet metadata. When it is within the inline limit
+    no cell can exceed it and the size check is skipped.
+    """
     require_columns(sales, SILVER_SALES_REQUIRED, "silver sales")
     cells = sales.select(F.col("code_departement").alias("departement"), "trimestre", "prix_m2")
     keys = ["departement", "trimestre"]
     if median_strategy == "auto":
-        from hearth.operators.aggregate import median_strategy as pick
-        median_strategy = pick(cells, keys, median_limit)
+        if row_bound is not None and row_bound <= median_limit:
+            median_strategy = "inline"
+        else:
+            median_strategy = pick_median_strategy(cells, keys, median_limit)
     if median_strategy == "inline":
         agg = cells.groupBy(*keys).agg(
             F.count("*").alias("nb_ventes"),
@@ -69,9 +77,9 @@ def class_shares(certificates: DataFrame, classes: Sequence[str] = ENERGY_CLASSE
 
 
 def gold_indicators(sales: DataFrame, certificates: DataFrame, median_strategy: str = "auto",
-                    median_limit: int = INLINE_MEDIAN_LIMIT) -> DataFrame:
+                    median_limit: int = INLINE_MEDIAN_LIMIT, row_bound: int | None = None) -> DataFrame:
     """The gold table: sales indicators of every cell with a sale, left-joined to its certificates."""
-    s = sales_by_quarter(sales, median_strategy, median_limit)
+    s = sales_by_quarter(sales, median_strategy, median_limit, row_bound)
     c = class_shares(certificates)
     joined = s.join(c, ["departement", "trimestre"], "left")
     joined = joined.withColumn("annee", year_from_quarter("trimestre"))

@@ -16,10 +16,10 @@ from hearth.functions.dates import parse_day_first_date, parse_iso_date_prefix,
 from hearth.functions.numeric import parse_decimal_comma, price_per_m2
 from hearth.functions.paths import lake_key, path_segment
 from hearth.functions.text import clean_code, is_missing_token
-from hearth.operators.relational import require_columns
+from hearth.operators.relational import pinned_select, require_columns
 from hearth.plans.lake_sql import SILVER_CERTIFICATES_CTE, SILVER_SALES_CTE
-from hearth.schemas import SILVER_CERTIFICATES, SILVER_SALES
-from hearth.sources.bronze import dpe_folder, payload_fields
+from hearth.schemas import CERTIFICATE_PAYLOAD_FIELDS, SILVER_CERTIFICATES, SILVER_SALES
+from hearth.sources.bronze import dpe_folder, parse_payloads
 
 # Reasons a raw sale line is dropped, in the order they are tried.
 SALE_REJECT_REASONS: tuple[str, ...] = (
@@ -36,22 +36,34 @@ def sale_year_folder(path: Column | str) -> Column:
     return F.when((path_segment(key, 0) == "dvf") & (F.size(F.split(key, "/")) >= 3), path_segment(key, 1))
 
 
+def chosen_sale_files(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
+                      all_files: bool = False) -> list[str]:
+    """Paths of the sale files to read: the first file in path order of each year
+    folder, or with ``all_files`` every file of the chosen years.
+
+    Only the path column is scanned and it is aggregated to the distinct files
+    before any path is parsed; the result is a list of files, bounded by the number
+    of landed files, so it is brought to the driver.
+    """
+    year_names = [str(y) for y in years]
+    distinct = records.select("file_path").distinct()
+    files = (pinned_select(distinct, ["file_path"], {"_year": sale_year_folder("file_path")})
+             .where(F.col("_year").isin(*year_names)))
+    if not all_files:
+        # The smallest path from the set of a year's paths: a set aggregates by
+        # hashing, where a minimum of text would sort the paths by year.
+        files = files.groupBy("_year").agg(F.array_min(F.collect_set("file_path")).alias("file_path"))
+    return sorted(r["file_path"] for r in files.select("file_path").collect())
+
+
 def select_sale_files(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
                       all_files: bool = False) -> DataFrame:
-    """Lines of the sale files of the chosen years.
+    """Lines of the sale files of the chosen years (see :func:`chosen_sale_files`).
 
-    By default only the first file of each year folder in path order is read, the
-    one export a year that the study was built on; ``all_files`` reads them all.
+    The files are kept by an ``IN`` filter on the path, which the Parquet reader
+    uses to skip the row groups of every other file.
     """
-    year_names = [str(y) for y in years]
-    in_years = records.where(sale_year_folder("file_path").isin(*year_names))
-    if all_files:
-        return in_years
-    first = (in_years.select(sale_year_folder("file_path").alias("_year"), "file_path")
-             .groupBy("_year").agg(F.min("file_path").alias("file_path"))
-             .select("file_path"))
-    # One row per chosen year: small by construction, so it is broadcast.
-    return in_years.join(F.broadcast(first), "file_path", "left_semi")
+    return records.where(F.col("file_path").isin(*chosen_sale_files(records, years, all_files)))
 
 
 def _sale_parts(records: DataFrame) -> DataFrame:
@@ -122,8 +134,7 @@ def clean_certificates(docs: DataFrame, departments: Sequence[str] = DEFAULT_DEP
     Invalid classes and re-fetched duplicates stay; case is kept.
     """
     require_columns(docs, ("file_path", "payload"), "certificate records")
-    fields = (docs.where(dpe_folder("file_path").isin(*departments))
-              .select(payload_fields("payload").alias("p")).select("p.*"))
+    fields = parse_payloads(docs.where(dpe_folder("file_path").isin(*departments)))
     issued = parse_iso_date_prefix("date_etablissement_dpe")
     cleaned = fields.select(
         clean_code("tv016_departement_code").alias("tv016_departement_code"),
@@ -153,7 +164,9 @@ def latest_certificates(docs: DataFrame, lake_files: DataFrame) -> DataFrame:
     in many files is merged by partial aggregation without a sort.
     """
     landed = lake_files.select(F.col("path").alias("file_path"), "last_modified")
-    records = (docs.select("file_path", "position", payload_fields("payload").alias("p"))
+    parsed = parse_payloads(docs, ("file_path", "position"))
+    records = (parsed.select("file_path", "position",
+                             F.struct(*CERTIFICATE_PAYLOAD_FIELDS).alias("p"))
                .where(F.col("p.numero_dpe").isNotNull())
                .join(landed, "file_path", "left"))
     order = F.struct(F.col("last_modified"), F.col("file_path"), F.col("position"))

@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from hearth.config import CERTIFICATE_FIELDS
 from hearth.functions.dates import parse_iso_date_prefix
 from hearth.functions.paths import lake_key, path_segment
+from hearth.functions.text import clean_code
+from hearth.operators.relational import pinned_select
 from hearth.schemas import CERTIFICATE_PAYLOAD, CERTIFICATE_PAYLOAD_FIELDS, SALE_RECORD_COLUMNS
 
 
@@ -68,16 +70,22 @@ def payload_fields(payload: Column | str, fields: Sequence[str] = CERTIFICATE_PA
     return F.from_json(col, schema)
 
 
+def parse_payloads(docs: DataFrame, keep: Sequence[str] = (),
+                   fields: Sequence[str] = CERTIFICATE_PAYLOAD_FIELDS) -> DataFrame:
+    """The columns ``keep`` and the payload's fields as text columns, parsed once per record."""
+    parsed = pinned_select(docs, keep, {"_p": payload_fields("payload", fields)})
+    return parsed.select(*keep, *[F.col(f"_p.{f}").alias(f) for f in fields])
+
+
 def certificate_fields(docs: DataFrame) -> DataFrame:
     """One flat row of raw text fields per landed certificate record.
 
     ``dept_folder`` is the department the batch was fetched for, taken from the
     path segment after ``dpe/``.
     """
-    parsed = docs.select("file_path", "position", dpe_folder("file_path").alias("dept_folder"),
-                         payload_fields("payload").alias("p"))
-    return parsed.select("file_path", "position", "dept_folder",
-                         *[F.col(f"p.{f}").alias(f) for f in CERTIFICATE_PAYLOAD.fieldNames()])
+    parsed = parse_payloads(docs.withColumn("dept_folder", dpe_folder("file_path")),
+                            ("file_path", "position", "dept_folder"))
+    return parsed.select("file_path", "position", "dept_folder", *CERTIFICATE_PAYLOAD.fieldNames())
 
 
 def extract_certificates(docs: DataFrame, departments: Sequence[str], start: str, end: str) -> DataFrame:
@@ -88,9 +96,8 @@ def extract_certificates(docs: DataFrame, departments: Sequence[str], start: str
     issue date must start with a real ``yyyy-mm-dd`` date within ``[start, end]``.
     Fields stay raw text.
     """
-    fields = docs.select(payload_fields("payload", CERTIFICATE_FIELDS).alias("p")).select("p.*")
-    dept = F.regexp_replace(F.regexp_replace(F.col("tv016_departement_code"), r"^\s+|\s+$", ""),
-                            r"^(\d*)\.0$", "$1")
+    fields = parse_payloads(docs, fields=CERTIFICATE_FIELDS)
+    dept = clean_code("tv016_departement_code")
     issued = parse_iso_date_prefix("date_etablissement_dpe")
     return (fields
             .where(dept.isin(*departments)
