@@ -13,9 +13,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.plans import anticipation, discount, premium, segments, serving, silver, spatial, temporal
+from hearth.config import DEFAULT_CERTIFICATE_END, DEFAULT_CERTIFICATE_START, DEFAULT_DEPARTMENTS
+from hearth.plans import anticipation, discount, premium, quality, segments, serving, silver, spatial, temporal
 from hearth.plans import gold as gold_plan
 from hearth.session import output_dir
+from hearth.sources import bronze
 from hearth.sources.tables import Landing
 
 
@@ -324,3 +326,78 @@ def scope_check(spark: SparkSession, root: str) -> DataFrame:
     """Departments of gold against the departments flagged as the default scope."""
     expected = _landing(spark, root).scope_departments().withColumnRenamed("dept_code", "departement")
     return serving.scope_check(gold(spark, root), expected)
+
+
+# Data quality ---------------------------------------------------------------------------
+
+def gold_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.gold_schema_check(gold(spark, root))
+
+
+def gold_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.gold_coverage(gold(spark, root))
+
+
+def missing_quarters(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_quarters(gold(spark, root))
+
+
+def gold_metric_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.gold_metric_summary(gold(spark, root))
+
+
+def layout_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.layout_check(_landing(spark, root).lake_files())
+
+
+def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return quality.file_manifest(_landing(spark, root).lake_files())
+
+
+def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return quality.lake_inventory(_landing(spark, root).lake_files())
+
+
+def bronze_file_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bronze_file_counts(_landing(spark, root).lake_files())
+
+
+def bronze_missing_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bronze_missing_profile(_landing(spark, root).certificate_docs())
+
+
+def bronze_line_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bronze_line_profile(_landing(spark, root).sale_records())
+
+
+def silver_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.silver_null_profile(silver_sales(spark, root), silver_certificates(spark, root))
+
+
+def silver_numeric_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return quality.silver_numeric_ranges(silver_sales(spark, root))
+
+
+def class_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return quality.class_distribution(silver_certificates(spark, root))
+
+
+def class_distribution_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return quality.class_distribution_by_department(silver_certificates(spark, root))
+
+
+def poor_rating_share(spark: SparkSession, root: str) -> DataFrame:
+    return quality.poor_rating_share(silver_certificates(spark, root))
+
+
+# Raw certificate records ----------------------------------------------------------------
+
+def certificate_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Landed certificate records as one flat table of raw text fields."""
+    return bronze.certificate_fields(_landing(spark, root).certificate_docs())
+
+
+def extract_certificates(spark: SparkSession, root: str) -> DataFrame:
+    """The certificate fields a landing fetch requests for the default departments and dates."""
+    return bronze.extract_certificates(_landing(spark, root).certificate_docs(), DEFAULT_DEPARTMENTS,
+                                       DEFAULT_CERTIFICATE_START, DEFAULT_CERTIFICATE_END)

@@ -125,3 +125,24 @@ def dpe_folder(path: Column | str) -> Column:
     """Department folder of a certificate batch path (``dpe/<dept>/...``)."""
     key = lake_key(path)
     return F.when((path_segment(key, 0) == "dpe") & (F.size(F.split(key, "/")) >= 3), path_segment(key, 1))
+
+
+def _field_sql(field: str) -> str:
+    return f"json_extract_string(payload, '$.{field}') AS {field}"
+
+
+# DuckDB statements of the raw certificate readers with their default parameters.
+CERTIFICATE_FIELDS_SQL = (
+    "SELECT file_path, position, CASE WHEN split_part(_k, '/', 1) = 'dpe' AND len(string_split(_k, '/')) >= 3 "
+    "THEN split_part(_k, '/', 2) END AS dept_folder, "
+    + ", ".join(_field_sql(f) for f in CERTIFICATE_PAYLOAD_FIELDS)
+    + " FROM (SELECT *, regexp_extract(file_path, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/]*/(.*)$', 1) AS _k "
+      "FROM certificate_docs)")
+EXTRACT_CERTIFICATES_SQL = (
+    "SELECT " + ", ".join(CERTIFICATE_FIELDS) + " FROM (SELECT "
+    + ", ".join(_field_sql(f) for f in CERTIFICATE_FIELDS) + " FROM certificate_docs) "
+    "WHERE nullif(regexp_replace(regexp_replace(tv016_departement_code, '^\\s+|\\s+$', '', 'g'), "
+    "'^(\\d*)\\.0$', '\\1'), '') IN ('34', '59', '92') "
+    "AND regexp_full_match(date_etablissement_dpe, '(\\d{4}-\\d{2}-\\d{2})([T ].*)?') "
+    "AND CAST(try_strptime(substr(date_etablissement_dpe, 1, 10), '%Y-%m-%d') AS DATE) "
+    "BETWEEN DATE '2020-01-01' AND DATE '2021-06-30'")

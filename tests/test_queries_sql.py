@@ -13,7 +13,8 @@ import duckdb
 import pytest
 
 from hearth import catalog
-from hearth.plans import anticipation, discount, gold, premium, segments, serving, silver, spatial, temporal
+from hearth.plans import anticipation, discount, gold, premium, quality, segments, serving, silver, spatial, temporal
+from hearth.sources import bronze
 
 from conftest import lake_folder
 
@@ -22,7 +23,8 @@ TABLES = ("sale_records", "certificate_docs", "lake_files", "departments")
 
 def statements() -> dict[str, str]:
     found = {}
-    for module in (silver, gold, discount, premium, temporal, spatial, segments, anticipation, serving):
+    for module in (silver, gold, discount, premium, temporal, spatial, segments, anticipation, serving, quality,
+                   bronze):
         for name, value in vars(module).items():
             job = name.removesuffix("_SQL").lower()
             if name.endswith("_SQL") and isinstance(value, str) and hasattr(catalog, job):
@@ -51,7 +53,7 @@ def duck_rows(root: str, sql: str):
 
 
 def test_every_query_with_sql_is_found():
-    assert len(STATEMENTS) >= 57
+    assert len(STATEMENTS) >= 74
 
 
 # Jobs that read the raw tables directly are also checked on a scale-factor folder;
