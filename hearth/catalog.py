@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.config import DEFAULT_CERTIFICATE_END, DEFAULT_CERTIFICATE_START, DEFAULT_DEPARTMENTS
-from hearth.plans import anticipation, discount, premium, quality, segments, serving, silver, spatial, temporal
+from hearth.plans import anticipation, discount, premium, quality, refresh, segments, serving, silver, spatial, temporal
 from hearth.plans import gold as gold_plan
 from hearth.session import output_dir
 from hearth.sources import bronze
@@ -401,3 +401,54 @@ def extract_certificates(spark: SparkSession, root: str) -> DataFrame:
     """The certificate fields a landing fetch requests for the default departments and dates."""
     return bronze.extract_certificates(_landing(spark, root).certificate_docs(), DEFAULT_DEPARTMENTS,
                                        DEFAULT_CERTIFICATE_START, DEFAULT_CERTIFICATE_END)
+
+
+# Stages that write the lake -------------------------------------------------------------
+
+def lake_paths(spark: SparkSession, root: str) -> refresh.LakePaths:
+    """Where the refresh jobs of the lake folder ``root`` write."""
+    return refresh.LakePaths(run_folder(spark, root, "lake"))
+
+
+def silver_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write both silver tables partitioned and report rows and partitions per dataset."""
+    return refresh.silver_refresh(silver_sales(spark, root), silver_certificates(spark, root),
+                                  lake_paths(spark, root))
+
+
+def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver, then build gold from the written silver, write it and run the analyses."""
+    silver_refresh(spark, root).collect()
+    gold_rows, report = refresh.gold_refresh(spark, lake_paths(spark, root),
+                                             _landing(spark, root).sale_records().count())
+    report.collect()
+    return gold_rows
+
+
+def run_analyses(spark: SparkSession, root: str) -> DataFrame:
+    """The nine analyses over one stored gold table and the silver data, with their statuses."""
+    return refresh.run_analyses(silver_sales(spark, root), silver_certificates(spark, root), gold(spark, root),
+                                lake_paths(spark, root).analyses)
+
+
+def lake_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The whole lake end to end, with the rows written per stage."""
+    return refresh.lake_refresh(silver_sales(spark, root), silver_certificates(spark, root),
+                                lake_paths(spark, root), _landing(spark, root).sale_records().count())
+
+
+def export_gold_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Gold written as one CSV file with a header, and read back."""
+    return refresh.export_gold_csv(gold(spark, root), lake_paths(spark, root).export)
+
+
+def approx_cell_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.approx_cell_price_quantiles(silver_sales(spark, root))
+
+
+def discover_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver certificates, then list their department partitions."""
+    paths = lake_paths(spark, root)
+    refresh.write_silver(silver_certificates(spark, root), paths.silver_certificates,
+                         refresh.SILVER_CERTIFICATES_PARTITIONS)
+    return refresh.discover_partitions(spark, paths.silver_certificates)

@@ -83,3 +83,19 @@ def test_pinned_select_keeps_filter_above(spark):
     assert [tuple(r) for r in pinned.collect()] == [("x/1", "x")]
     plan = pinned._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Filter") < plan.index("Generate")
+
+
+def test_approx_quantiles_within_rank_bound(spark):
+    from hearth.plans.refresh import approx_cell_price_quantiles
+    rng = random.Random(3)
+    rows = [("59", "2020Q1", float(rng.randint(1, 400))) for _ in range(5000)]
+    rows += [("34", "2020Q1", 7.0), ("34", "2020Q1", 7.0), ("34", "2020Q2", 1.0), ("34", "2020Q2", 9.0)]
+    df = spark.createDataFrame(rows, "code_departement string, trimestre string, prix_m2 double")
+    for r in approx_cell_price_quantiles(df).collect():
+        values = sorted(v for d, t, v in rows if (d, t) == (r.departement, r.trimestre))
+        n = len(values)
+        assert r.nb_ventes == n
+        for q, got in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            assert got in values
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert any(abs(rank - q * n) <= 0.01 * n + 1 for rank in ranks)
