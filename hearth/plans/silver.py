@@ -98,7 +98,20 @@ def clean_sales(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
     of one sale), there is no date-range filter and zero values stay.
     """
     require_columns(records, _SALE_INPUT_COLUMNS, "sale lines")
-    parts = _sale_parts(select_sale_files(records, years, all_files))
+    return clean_sale_lines(select_sale_files(records, years, all_files), departments)
+
+
+def in_year_folders(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """Lines of files under the chosen ``dvf/<year>/`` folders, decided line by line.
+
+    This form needs no look at other files, so it also serves a stream of files.
+    """
+    return records.where(sale_year_folder("file_path").isin(*[str(y) for y in years]))
+
+
+def clean_sale_lines(records: DataFrame, departments: Sequence[str] = DEFAULT_DEPARTMENTS) -> DataFrame:
+    """The line rules of :func:`clean_sales` applied to already chosen lines."""
+    parts = _sale_parts(records)
     kept = parts.where(_sale_reason(departments).isNull())
     return kept.select(
         F.col("code_departement"),
