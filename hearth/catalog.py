@@ -14,7 +14,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.config import DEFAULT_CERTIFICATE_END, DEFAULT_CERTIFICATE_START, DEFAULT_DEPARTMENTS
-from hearth.plans import anticipation, discount, premium, quality, refresh, segments, serving, silver, spatial, temporal
+from hearth.plans import (
+    anticipation,
+    discount,
+    hedonic,
+    landing,
+    premium,
+    quality,
+    refresh,
+    segments,
+    serving,
+    silver,
+    spatial,
+    temporal,
+)
 from hearth.plans import gold as gold_plan
 from hearth.session import output_dir
 from hearth.sources import bronze
@@ -452,3 +465,15 @@ def discover_partitions(spark: SparkSession, root: str) -> DataFrame:
     refresh.write_silver(silver_certificates(spark, root), paths.silver_certificates,
                          refresh.SILVER_CERTIFICATES_PARTITIONS)
     return refresh.discover_partitions(spark, paths.silver_certificates)
+
+
+# Landing and models ---------------------------------------------------------------------
+
+def route_sales_files(spark: SparkSession, root: str) -> DataFrame:
+    """Sale files waiting under incoming/ with the yearly folder each one goes to."""
+    return landing.route_sales_files(_landing(spark, root).lake_files())
+
+
+def hedonic_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Energy-class effects on price per m², department held fixed, over the commune pairing."""
+    return hedonic.hedonic_price_model(silver_sales(spark, root), silver_certificates(spark, root))

@@ -99,3 +99,25 @@ def test_approx_quantiles_within_rank_bound(spark):
             assert got in values
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert any(abs(rank - q * n) <= 0.01 * n + 1 for rank in ranks)
+
+
+def test_hedonic_effects_equal_least_squares_on_explicit_pairs(spark):
+    import numpy as np
+
+    from hearth.plans.hedonic import hedonic_price_model
+    rng = random.Random(5)
+    sales = [(f"{d}{c:03d}", d, float(rng.randint(1000, 5000))) for d in ("34", "59") for c in range(4)
+             for _ in range(rng.randint(1, 6))]
+    certs = [(f"{d}{c:03d}", rng.choice("ABDFG")) for d in ("34", "59") for c in range(4) for _ in range(3)]
+    certs += [(None, "D"), ("34000", " d ")]
+    s = spark.createDataFrame(sales, "code_commune string, code_departement string, prix_m2 double")
+    c = spark.createDataFrame(certs, "code_insee_commune_actualise string, classe_consommation_energie string")
+    got = {r.classe: r.effet_prix_m2 for r in hedonic_price_model(s, c).collect()}
+    pairs = [(p, d, k) for commune, d, p in sales for cc, k in certs if cc == commune and k in "ABCDEFG"]
+    classes = sorted({k for _, _, k in pairs})
+    others = [k for k in classes if k != "D"]
+    x = np.array([[1.0] + [float(k == o) for o in others] + [float(d == "59")] for _, d, k in pairs])
+    y = np.array([p for p, _, _ in pairs])
+    beta = np.linalg.lstsq(x, y, rcond=None)[0]
+    expected = {"D": 0.0, **{o: beta[1 + i] for i, o in enumerate(others)}}
+    assert got == pytest.approx({k: round(v, 2) for k, v in expected.items()}, abs=0.02)

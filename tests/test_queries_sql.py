@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from hearth import catalog
-from hearth.plans import anticipation, discount, gold, premium, quality, segments, serving, silver, spatial, temporal
+from hearth.plans import anticipation, discount, gold, landing, premium, quality, segments, serving, silver, spatial, temporal
 from hearth.sources import bronze
 
 from conftest import lake_folder
@@ -24,7 +24,7 @@ TABLES = ("sale_records", "certificate_docs", "lake_files", "departments")
 def statements() -> dict[str, str]:
     found = {}
     for module in (silver, gold, discount, premium, temporal, spatial, segments, anticipation, serving, quality,
-                   bronze):
+                   bronze, landing):
         for name, value in vars(module).items():
             job = name.removesuffix("_SQL").lower()
             if name.endswith("_SQL") and isinstance(value, str) and hasattr(catalog, job):
