@@ -43,7 +43,7 @@ def chosen_sale_files(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
 
     Only the path column is scanned and it is aggregated to the distinct files
     before any path is parsed; the result is a list of files, bounded by the number
-    of landed files, so it is brought to the driver.
+    of landed files, so it is brought to the Spark driver.
     """
     year_names = [str(y) for y in years]
     distinct = records.select("file_path").distinct()
