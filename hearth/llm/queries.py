@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import language, mixing, sharding, tokens
+from hearth.llm import language, mixing, repeats, sharding, tokens
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,3 +38,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix of its sources in shares 1, 2, 3 takes."""
     plan = mixing.mix_plan(_table(spark, root, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"), "source", "times")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier."""
+    kept = repeats.without_repeats(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
