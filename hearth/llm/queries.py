@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import language, mixing, repeats, sharding, tokens
+from hearth.llm import language, mixing, near_duplicates as near, repeats, sharding, tokens
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -44,3 +44,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occur earlier."""
     kept = repeats.without_repeats(_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and which one is kept."""
+    return near.near_duplicates(_table(spark, root, "documents"))

@@ -176,26 +176,34 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in pieces(batches, "text"):
-            anchor, owner, start, count = anchors(data, bounds)
-            own = rows.column(0).take(pa.array(owner))
-            yield pa.RecordBatch.from_arrays([pa.array(anchor), own, pa.array(start), pa.array(count)], ["anchor", "key", "start", "count"])
-
-    found = texts.mapInArrow(find, "anchor long, key long, start long, count long")
-    often = found.groupBy("anchor").agg((F.sum(F.lit(1)) > 1).alias("often")).where("often").select("anchor")
-    places = found.join(often, "anchor", "left_semi").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("places"))
+            anchor, owner, _, _ = anchors(data, bounds)
+            order = np.lexsort((anchor, owner))
+            anchor, owner = anchor[order], owner[order]
+            first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]))[: len(anchor)])
+            n = np.diff(np.append(first, len(anchor)))
+            own = rows.column(0).take(pa.array(owner[first]))
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[first]), own, pa.array(n)], ["anchor", "key", "n"])
+
+    found = texts.mapInArrow(find, "anchor long, key long, n long")
+    often = found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
+    places = found.select("anchor", "key").join(often, "anchor", "left_semi").groupBy("key").agg(F.collect_list("anchor").alias("places"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in pieces(batches, "text"):
             places = rows.column(rows.schema.get_field_index("places"))
-            owner, flat = np.asarray(places.value_lengths()), places.flatten()
-            anchor, start, count = (flat.field(i) for i in range(3))
-            low = np.repeat(bounds[:-1], owner) + start.to_numpy()
-            whole = memoryview(data.tobytes())
-            passages = pa.array([bytes(whole[a:b]) for a, b in zip(low.tolist(), (low + count.to_numpy() + LENGTH - 1).tolist())], pa.binary())
-            own = rows.column(rows.schema.get_field_index("key")).take(pa.array(np.repeat(np.arange(len(owner)), owner)))
-            yield pa.RecordBatch.from_arrays([anchor, own, start, passages], ["anchor", "key", "start", "passage"])
+            n = places.value_lengths().fill_null(0).to_numpy()
+            mark = lambda anchor, owner: anchor ^ (owner * 0x632BE59BD9B4E019)
+            anchor, owner, start, count = anchors(data, bounds)
+            again = np.isin(mark(anchor, owner), mark(places.flatten().to_numpy(), np.repeat(np.arange(len(n)), n)))
+            anchor, owner, start, count = anchor[again], owner[again], start[again], count[again]
+            low, whole = bounds[owner] + start, data.tobytes()
+            passages = [whole[a:b] for a, b in zip(low.tolist(), (low + count + LENGTH - 1).tolist())]
+            own = rows.column(rows.schema.get_field_index("key")).take(pa.array(owner))
+            arrays = [pa.array(anchor), own, pa.array(start), pa.array(passages, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["anchor", "key", "start", "passage"])
 
-    passages = texts.join(places, "key").mapInArrow(cut, "anchor long, key long, start long, passage binary")
+    # All texts pass, as in without_repeats, so that Spark shuffles them once for both joins.
+    passages = texts.join(places, "key", "left").mapInArrow(cut, "anchor long, key long, start long, passage binary")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -230,10 +238,10 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     counts; null and empty texts keep nothing and have 0 bytes.
     """
     spans = repeated_spans(df, key, text).groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    rows = df.select(F.col(key), F.col(text).alias("_text")).join(spans.withColumnRenamed("key", key), key, "left")
+    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(spans, "key", "left")
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, bounds in pieces(batches, "_text"):
+        for part, data, bounds in pieces(batches, "text"):
             spans = part.column(part.schema.get_field_index("spans"))
             counts = spans.value_lengths().fill_null(0).to_numpy()
             flat = spans.flatten()
