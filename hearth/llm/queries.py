@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import language, mixing, near_duplicates as near, repeats, sharding, tokens
+from hearth.llm import decontamination, language, mixing, near_duplicates as near, repeats, sharding, tokens
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and which one is kept."""
     return near.near_duplicates(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document holds, as it is or with other values."""
+    return decontamination.find_benchmark(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

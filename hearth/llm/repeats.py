@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from hearth.llm.arrays import pieces
 
 #: Bytes of a passage that counts as repeated, and of the anchors in it.
-LENGTH, ANCHOR = 100, 20
+LENGTH, ANCHOR = 100, 32
 #: Bytes of passages that one suffix array holds, about.
-ARRAY_BYTES = 8 << 20
+ARRAY_BYTES = 1 << 19
 #: Byte that UTF-8 text never holds.
 END = 0xFF
 
@@ -40,10 +40,9 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tuple
     if len(data) < length:
         return empty, empty, empty, empty
     words = _words(data)
-    tail = ANCHOR - 8
     n = len(data) - ANCHOR + 1
     key = words[:n] * np.uint64(0x9E3779B97F4A7C15)
-    for k in (8, tail):
+    for k in range(8, ANCHOR, 8):
         key = (key ^ (key >> np.uint64(29)) ^ words[k : n + k]) * np.uint64(0xBF58476D1CE4E5B9)
     key ^= key >> np.uint64(32)
     # The position takes the place of the hash's lowest bits, so ties go to the leftmost.
@@ -127,16 +126,19 @@ def _intervals(order: list[int], common: list[int]) -> Iterator[tuple[int, list[
             last = position
 
 
-def _spans(keys: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def _spans(anchor: np.ndarray, keys: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Text key, start and end of everything in these passages that is repeated earlier."""
     order = np.lexsort((starts, keys))
-    keys, starts, texts = keys[order], starts[order], [texts[i] for i in order]
+    anchor, keys, starts, texts = anchor[order], keys[order], starts[order], [texts[i] for i in order.tolist()]
     # Of equal passages only the first is searched; the others are repeats throughout.
     first: dict[bytes, int] = {}
     kept = np.array([first.setdefault(t, i) == i for i, t in enumerate(texts)])
     copies = np.flatnonzero(~kept)
     found = [(keys[copies], starts[copies], starts[copies] + [len(texts[i]) for i in copies])]
-    texts, keys, starts = [t for t, k in zip(texts, kept) if k], keys[kept], starts[kept]
+    # An anchor left with one passage has nothing more to find.
+    _, group, n = np.unique(anchor[kept], return_inverse=True, return_counts=True)
+    kept = np.flatnonzero(kept)[n[group] > 1]
+    texts, keys, starts = [texts[i] for i in kept.tolist()], keys[kept], starts[kept]
     where, sizes = [], []
     for size, members in maximal_repeats(texts):
         members.remove(min(members))
@@ -211,7 +213,7 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
         def flush() -> pa.RecordBatch:
             rows = pa.Table.from_batches(held)
-            arrays = _spans(rows["key"].to_numpy(), rows["start"].to_numpy(), rows["passage"].to_pylist())
+            arrays = _spans(rows["anchor"].to_numpy(), rows["key"].to_numpy(), rows["start"].to_numpy(), rows["passage"].to_pylist())
             return pa.RecordBatch.from_arrays([*map(pa.array, arrays)], ["key", "low", "high"])
 
         for batch in batches:
