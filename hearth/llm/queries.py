@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import decontamination, language, mixing, near_duplicates as near, repeats, sharding, tokens
+from hearth.llm import decontamination, language, mixing, near_duplicates as near, repeats, sharding, tokens, vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item that a document holds, as it is or with other values."""
     return decontamination.find_benchmark(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def vector_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links of every embedding to those with a cosine of 0.9 or more, and its component."""
+    return vectors.link_vectors(_table(spark, root, "embeddings"))
