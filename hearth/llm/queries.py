@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import decontamination, language, mixing, near_duplicates as near, repeats, sharding, tokens, vectors
+from hearth.llm import decontamination, language, mixing, near_duplicates as near, personal_data as personal, repeats, sharding, tokens, vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,3 +59,10 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def vector_links(spark: SparkSession, root: str) -> DataFrame:
     """Links of every embedding to those with a cosine of 0.9 or more, and its component."""
     return vectors.link_vectors(_table(spark, root, "embeddings"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts by kind, and all spans."""
+    found = personal.find_personal_data(_table(spark, root, "documents"), personal.train(), keep=["doc_id"])
+    base = F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", base, "spans", "n_name", "n_secret")
