@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import decontamination, language, mixing, near_duplicates as near, personal_data as personal, repeats, sharding, tokens, vectors
+from hearth.llm import decontamination, language, likelihood, mixing, near_duplicates as near, personal_data as personal, repeats, sharding, tokens, vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,3 +66,13 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = personal.find_personal_data(_table(spark, root, "documents"), personal.train(), keep=["doc_id"])
     base = F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", base, "spans", "n_name", "n_secret")
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document, learned from six sevenths of them."""
+    documents = _table(spark, root, "documents")
+    held_out = language.fold("doc_id", 7) == 2
+    scores = likelihood.score_texts(documents, documents.where(~held_out))
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
