@@ -9,7 +9,6 @@ folder (``spark.checkpoint.dir``) at a stable place, so a rerun replaces its out
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +30,7 @@ from hearth.plans import (
 from hearth.plans import gold as gold_plan
 from hearth.session import output_dir
 from hearth.sources import bronze
+from hearth.sources.sinks import stored
 from hearth.sources.tables import Landing
 
 
@@ -67,19 +67,6 @@ def gold(spark: SparkSession, root: str) -> DataFrame:
     return stored(table)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once, written to a new folder of the shared folder and read back.
-
-    Unlike an uncached ``checkpoint()``, which runs the plan once to count and again
-    to write, the write runs it once. The lineage is cut: a lost executor later
-    re-reads the stored files instead of recomputing from the raw tables.
-    """
-    spark = df.sparkSession
-    path = output_dir(spark, "stored", uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 # Silver stage ---------------------------------------------------------------------------
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -5,11 +5,38 @@ Every writer replaces what it wrote before, so a rerun never duplicates rows.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hearth.session import output_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written to a new folder of the shared folder and read back.
+
+    Unlike an uncached ``checkpoint()``, which runs the plan once to count and again
+    to write, the write runs it once. The lineage is cut: a lost executor later
+    re-reads the stored files instead of recomputing from the raw tables. The folder is
+    removed when this process ends.
+    """
+    spark = df.sparkSession
+    path = output_dir(spark, "stored", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    atexit.register(_remove, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`stored` made; a session that has ended leaves it."""
+    with contextlib.suppress(Exception):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write Snappy Parquet partitioned by ``partition_cols``, replacing only those partitions.
