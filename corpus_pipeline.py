@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import decontamination, language, mixing, near_duplicates, sharding
+from hearth.session import output_dir
 
 #: Bits that each byte takes, in its best language, in texts that are no language at all.
 NOISE = 7.0
@@ -60,8 +61,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; results between them go to the checkpoint folder."""
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    """Apply all stages to the documents; results between them go to the shared folder."""
+    folder = output_dir(spark, "corpus", uuid.uuid4().hex)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

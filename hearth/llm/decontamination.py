@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hearth.llm.arrays import pieces
 from hearth.llm.words import LOWER, shingle_hashes, word_hashes
+from hearth.sources.sinks import stored
 
 WORDS, SHARE = 5, 0.8
 #: Bits of the table that stands for the benchmark's runs, whatever their number.
@@ -112,10 +113,10 @@ def find_benchmark(
     five words is one run, found only in documents that are that short. Documents or items
     that repeat a key count as one.
     """
-    items = _runs(benchmark, item, item_text, None).toDF("run", "item", "item_slots").distinct().checkpoint()
+    items = stored(_runs(benchmark, item, item_text, None).toDF("run", "item", "item_slots").distinct())
     held = _runs(df, key, text, _bit_table(items)).distinct()
     sizes = items.groupBy("item").agg(F.count_distinct("run").alias("runs"))
-    hits = held.join(items, "run").select("key", "item", "run", F.arrays_zip("item_slots", "slots").alias("pairs")).checkpoint()
+    hits = stored(held.join(items, "run").select("key", "item", "run", F.arrays_zip("item_slots", "slots").alias("pairs")))
     shares = hits.groupBy("key", "item").agg(F.count_distinct("run").alias("held")).join(sizes, "item")
     shares = shares.withColumn("share", F.col("held") / F.col("runs")).where(F.col("share") >= SHARE)
     slots = hits.join(shares, ["key", "item"], "left_semi").select("key", "item", F.explode("pairs").alias("p")).where("p.item_slots <> 0")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.sources.sinks import stored
+
 #: Shares of sources in their order by name; they repeat.
 SHARES = (1, 2, 3)
 #: Times that a document may be taken.
@@ -68,11 +70,11 @@ def plan_mix(rows: DataFrame) -> DataFrame:
     bucket is below `edge`, or is `edge` and its draw is at most `last`.
     """
     rows = rows.withColumn("bucket", _bucket(F.col("draw")))
-    buckets = rows.groupBy("source", "bucket").agg(F.sum("size").alias("size")).checkpoint()
+    buckets = stored(rows.groupBy("source", "bucket").agg(F.sum("size").alias("size")))
     targets = source_targets(buckets.groupBy("source").agg(F.sum("size").alias("source_size")))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = targets.withColumn("epochs", epochs)
-    targets = targets.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")).checkpoint()
+    targets = stored(targets.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
     same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
     before = F.sum("size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("size")
     edges = (
@@ -85,7 +87,7 @@ def plan_mix(rows: DataFrame) -> DataFrame:
     reached = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("draw")) - F.col("size") / 2
     last = near.withColumn("reached", reached).where("reached <= rest").groupBy("source").agg(F.max("draw").alias("last"))
     out = targets.alias("t").join(edges.alias("e"), same("t", "e"), "left").join(last.alias("l"), same("t", "l"), "left")
-    return out.select("t.source", "source_size", "target", "epochs", F.coalesce("bucket", F.lit(0)).alias("edge"), "last").checkpoint()
+    return stored(out.select("t.source", "source_size", "target", "epochs", F.coalesce("bucket", F.lit(0)).alias("edge"), "last"))
 
 
 def _bucket(draw: Column) -> Column:
@@ -115,14 +117,14 @@ def mix_plan(df: DataFrame, key: str = "doc_id", source: str = "source", text: s
     form one source, the last by name. Reruns take the same documents; rows that repeat a
     key are taken alike. An empty table gives an empty result.
     """
-    rows = with_draws(df.select(key, source, text), key, source, text).drop(text).withColumnRenamed(source, "source").checkpoint()
+    rows = stored(with_draws(df.select(key, source, text), key, source, text).drop(text).withColumnRenamed(source, "source"))
     return take(rows, plan_mix(rows), "source").drop("draw")
 
 
 def mix(df: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The mixed corpus: df's rows and columns, each row as often as mix_plan takes it."""
     narrow = df.select(F.col(key).alias("_key"), F.col(source).alias("_source"), F.col(text).alias("_text"))
-    rows = with_draws(narrow, "_key", "_source", "_text").select(F.col("_source").alias("source"), "size", "draw").checkpoint()
+    rows = stored(with_draws(narrow, "_key", "_source", "_text").select(F.col("_source").alias("source"), "size", "draw"))
     whole = F.struct(*(F.col(c) for c in df.columns)).alias("_row")
     marked = with_draws(df.select(whole, F.col(key).alias("_key"), F.col(source).alias("_by"), F.col(text).alias("_text")), "_key", "_by", "_text")
     taken = take(marked.drop("_text"), plan_mix(rows), "_by").where("times > 0")

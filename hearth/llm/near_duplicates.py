@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from hearth.llm.arrays import pieces, segment_sums, utf8
 from hearth.llm.components import components
 from hearth.llm.words import BASE, LOWER, mixed, numbered, shingle_hashes, word_hashes, word_places
+from hearth.sources.sinks import stored
 
 WORDS, SIMILARITY = 5, 0.8
 #: Sketches of a text, and units in each. At similarity 0.8 a pair is missed once in 5,000.
@@ -103,7 +104,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
             sizes = pa.array(np.diff(before)[full])
             yield pa.RecordBatch.from_arrays([own, pa.array(whole[full].view(np.int64)), sizes, lists], ["key", "whole", "units", "sketches"])
 
-    found = texts.mapInArrow(sketch, "key long, whole long, units long, sketches array<long>").checkpoint()
+    found = stored(texts.mapInArrow(sketch, "key long, whole long, units long, sketches array<long>"))
     first = found.groupBy("whole", "units").agg(F.min("key").alias("first"), F.min("sketches").alias("sketches"))
     buckets = first.select("first", F.explode("sketches").alias("bucket"))
     held = buckets.groupBy("bucket").agg(F.min("first").alias("least"), F.count("*").alias("n")).where("n > 1")

@@ -15,6 +15,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.sources.sinks import stored
+
 #: Ranges that the sample aims at for each shard, and sampled records for each range.
 RANGES_PER_SHARD, SAMPLES_PER_RANGE = 8, 32
 #: Copies of one text that fill at most this share of a shard are never parted.
@@ -109,7 +111,7 @@ def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", text: str = "
     would fill much of one. Rows equal in key and text share a shard. A column of df named
     shard is replaced; an empty table gives an empty result.
     """
-    narrow = df.select(*order_keys(key, text), record_size(text).alias("size")).checkpoint()
+    narrow = stored(df.select(*order_keys(key, text), record_size(text).alias("size")))
     firsts, _ = shard_bounds(narrow, shards)
     columns = [F.col(c) for c in df.columns if c.lower() not in ("shard", "_text", "_key")]
     return df.select(*columns, *order_keys(key, text)).select(*columns, place(firsts).alias("shard"))
@@ -121,7 +123,7 @@ def shard_layout(df: DataFrame, shards: int, key: str = "doc_id", text: str = "t
     Null and repeated texts or rows: see assign_shards.
     """
     checksum = F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_crc32")
-    rows = df.select(F.col(key), record_size(text).alias("size"), checksum, *order_keys(key, text)).checkpoint()
+    rows = stored(df.select(F.col(key), record_size(text).alias("size"), checksum, *order_keys(key, text)))
     firsts, bounds = shard_bounds(rows, shards)
     rows = rows.withColumns({"shard": place(firsts), "_range": place(bounds)})
     counted = sorted(map(tuple, rows.groupBy("shard", "_range").count().collect()))

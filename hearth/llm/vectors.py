@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.components import components
+from hearth.sources.sinks import stored
 
 COSINE = 0.9
 #: Principal directions of the grid; vectors of a block; intervals that one is divided into.
@@ -94,9 +95,9 @@ def _blocks(vectors: DataFrame, width: int, reach: float) -> DataFrame:
     box = [f"{side}{k}" for side in ("low", "high") for k in range(size)]
     names = ["first", "ids", "counts", "unit", *box]
     ordered = vectors.mapInArrow(place, "id long, n long, vector array<double>, cells array<int>").repartitionByRange("cells", "id").sortWithinPartitions("cells", "id")
-    blocks = ordered.mapInArrow(cut, "first array<int>, ids binary, counts binary, unit binary, " + ", ".join(f"{b} double" for b in box)).checkpoint()
+    blocks = stored(ordered.mapInArrow(cut, "first array<int>, ids binary, counts binary, unit binary, " + ", ".join(f"{b} double" for b in box)))
     number = blocks.select("first", F.xxhash64("ids").alias("mark")).withColumn("block", F.row_number().over(Window.orderBy("first", "mark")) - 1)
-    return blocks.withColumn("mark", F.xxhash64("ids")).join(number.drop("first"), "mark").drop("mark", "first").checkpoint()
+    return stored(blocks.withColumn("mark", F.xxhash64("ids")).join(number.drop("first"), "mark").drop("mark", "first"))
 
 
 def _near_blocks(blocks: DataFrame, reach: float) -> DataFrame:
@@ -153,7 +154,7 @@ def link_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     reach = math.sqrt(2 - 2 * cosine)
     rows = df.select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<double>").alias("vector"))
     usable = rows.where(USABLE)
-    classes = usable.groupBy("vector").agg(F.min("key").alias("id"), F.count("*").alias("n")).select("id", "n", "vector").checkpoint()
+    classes = stored(usable.groupBy("vector").agg(F.min("key").alias("id"), F.count("*").alias("n")).select("id", "n", "vector"))
     width = classes.agg(F.max(F.size("vector"))).first()[0] or 1
     blocks = _blocks(classes, width, reach)
 
@@ -169,7 +170,7 @@ def link_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     side = lambda own: blocks.select(F.col("block").alias(own), *(F.col(c).alias(f"{c}_{own}") for c in ("ids", "counts", "unit")))
     pairs = _near_blocks(blocks, reach).repartition("a", "b").join(side("a"), "a").join(side("b"), "b")
     pairs = pairs.select("a", "b", *(f"{c}_{own}" for c in ("ids", "counts", "unit") for own in ("a", "b")))
-    found = pairs.mapInArrow(compare, "id long, links long, tie long").checkpoint()
+    found = stored(pairs.mapInArrow(compare, "id long, links long, tie long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     tied = components(found.select(F.col("id").alias("a"), F.col("tie").alias("b")))
     known = classes.join(links, "id", "left").join(tied.withColumnRenamed("member", "id"), "id", "left")
