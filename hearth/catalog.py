@@ -57,13 +57,11 @@ def gold(spark: SparkSession, root: str) -> DataFrame:
 
     Gold is small (one row per department and quarter) and every analysis reads it
     several times, so it is checkpointed to the shared folder: the raw tables are
-    cleaned and aggregated once, and the analyses run on the stored rows. The raw
-    line count, read from Parquet metadata, bounds the size of any cell.
+    cleaned and aggregated once, and the analyses run on the stored rows. 
     """
     land = _landing(spark, root)
-    records = land.sale_records()
-    table = gold_plan.gold_indicators(silver.clean_sales(records), silver.clean_certificates(land.certificate_docs()),
-                                      row_bound=records.count())
+    table = gold_plan.gold_indicators(silver.clean_sales(land.sale_records()),
+                                      silver.clean_certificates(land.certificate_docs()))
     return stored(table)
 
 
@@ -405,41 +403,40 @@ def extract_certificates(spark: SparkSession, root: str) -> DataFrame:
 
 # Stages that write the lake -------------------------------------------------------------
 
-def lake_paths(spark: SparkSession, root: str) -> refresh.LakePaths:
-    """Where the refresh jobs of the lake folder ``root`` write."""
-    return refresh.LakePaths(run_folder(spark, root, "lake"))
+def lake_paths(spark: SparkSession, root: str, job: str) -> refresh.LakePaths:
+    """Where ``job`` writes for the lake folder ``root``; no two jobs share a folder."""
+    return refresh.LakePaths(run_folder(spark, root, job))
 
 
 def silver_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Write both silver tables partitioned and report rows and partitions per dataset."""
     return refresh.silver_refresh(silver_sales(spark, root), silver_certificates(spark, root),
-                                  lake_paths(spark, root))
+                                  lake_paths(spark, root, "silver_refresh"))
 
 
 def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Write silver, then build gold from the written silver, write it and run the analyses."""
-    silver_refresh(spark, root).collect()
-    gold_rows, report = refresh.gold_refresh(spark, lake_paths(spark, root),
-                                             _landing(spark, root).sale_records().count())
-    report.collect()
+    paths = lake_paths(spark, root, "gold_refresh")
+    refresh.silver_refresh(silver_sales(spark, root), silver_certificates(spark, root), paths)
+    gold_rows, _ = refresh.gold_refresh(spark, paths)
     return gold_rows
 
 
 def run_analyses(spark: SparkSession, root: str) -> DataFrame:
     """The nine analyses over one stored gold table and the silver data, with their statuses."""
     return refresh.run_analyses(silver_sales(spark, root), silver_certificates(spark, root), gold(spark, root),
-                                lake_paths(spark, root).analyses)
+                                lake_paths(spark, root, "run_analyses").analyses)
 
 
 def lake_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The whole lake end to end, with the rows written per stage."""
     return refresh.lake_refresh(silver_sales(spark, root), silver_certificates(spark, root),
-                                lake_paths(spark, root), _landing(spark, root).sale_records().count())
+                                lake_paths(spark, root, "lake_refresh"))
 
 
 def export_gold_csv(spark: SparkSession, root: str) -> DataFrame:
     """Gold written as one CSV file with a header, and read back."""
-    return refresh.export_gold_csv(gold(spark, root), lake_paths(spark, root).export)
+    return refresh.export_gold_csv(gold(spark, root), lake_paths(spark, root, "export_gold_csv").export)
 
 
 def approx_cell_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -448,7 +445,7 @@ def approx_cell_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def discover_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Write silver certificates, then list their department partitions."""
-    paths = lake_paths(spark, root)
+    paths = lake_paths(spark, root, "discover_partitions")
     refresh.write_silver(silver_certificates(spark, root), paths.silver_certificates,
                          refresh.SILVER_CERTIFICATES_PARTITIONS)
     return refresh.discover_partitions(spark, paths.silver_certificates)

@@ -30,6 +30,11 @@ def parse_iso_date_prefix(c: Column | str) -> Column:
                   F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd"))
 
 
+def parse_iso_date_start(c: Column | str) -> Column:
+    """The real ``yyyy-mm-dd`` date that a text begins with, whatever follows it."""
+    return F.try_to_date(F.regexp_extract(_col(c), r"^\d{4}-\d{2}-\d{2}", 0), "yyyy-MM-dd")
+
+
 def quarter_label(date: Column | str) -> Column:
     """Quarter label such as ``2020Q1``; labels sort in time order as text."""
     d = _col(date)

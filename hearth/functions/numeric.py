@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The cast alone would also take ``100d``, ``0x10p0`` and ``Infinity``.
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_decimal_comma(c: Column | str) -> Column:
-    """Parse a decimal-comma number such as ``245000,00``; unparseable or NaN is null."""
-    parsed = F.translate(_col(c), ",", ".").try_cast("double")
-    return F.when(~F.isnan(parsed), parsed)
+    """Parse a decimal-comma number such as ``245000,00``; any other text is null."""
+    text = F.translate(_col(c), ",", ".")
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def price_per_m2(value: Column | str, surface: Column | str) -> Column:

@@ -8,41 +8,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.numeric import round_half_even, sum0
-from hearth.session import shared_dir
+from hearth.sources.sinks import stored
 
-# A group at most this large has its exact median computed in one aggregation;
-# Spark's exact percentile keeps a group's distinct values in one task's memory.
-INLINE_MEDIAN_LIMIT = 2_000_000
 
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
+    """Exact median per group (the mean of the two middle values for an even count).
 
-def median_strategy(df: DataFrame, keys: Sequence[str], limit: int = INLINE_MEDIAN_LIMIT) -> str:
-    """``inline`` when the largest group fits one task, else ``sorted``.
-
-    The check is one small aggregation: the row count of the largest group.
-    """
-    largest = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    size = largest["m"] if largest is not None else None
-    return "inline" if size is None or size <= limit else "sorted"
-
-
-def sorted_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
-    """Exact median per group without holding any group in one task.
+    No task ever holds a whole group.
 
     Rows are range-partitioned on (keys, value), so a hot group is spread over many
-    partitions, and sorted within each. The sorted projection is checkpointed to the
+    partitions, and sorted within each. The sorted projection is stored in the
     shared folder so that its partitioning is seen once. Per partition and group
     (a chunk) the row count and first position are aggregated; a window over these
     few chunk rows gives each chunk's offset in its group, hence every row's rank.
     Only the one or two middle rows of each group are kept; an even count averages
     the two middle values.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
     proj = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ordered = (proj.repartitionByRange(*keys, "_v").sortWithinPartitions(*keys, "_v")
+    ordered = stored(proj.repartitionByRange(*keys, "_v").sortWithinPartitions(*keys, "_v")
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+               .withColumn("_pos", F.monotonically_increasing_id()))
     chunks = ordered.groupBy("_pid", *keys).agg(F.count("*").alias("_cn"), F.min("_pos").alias("_start"))
     in_group = Window.partitionBy(*keys)
     chunks = (chunks
@@ -57,23 +42,6 @@ def sorted_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "
     return middle.groupBy(*keys).agg(F.avg("_v").alias(alias))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median",
-                 strategy: str = "auto", limit: int = INLINE_MEDIAN_LIMIT) -> DataFrame:
-    """Exact median of ``value`` per group (mean of the two middle values for an even count).
-
-    ``inline`` uses Spark's exact percentile; ``sorted`` uses :func:`sorted_median`;
-    ``auto`` picks by the size of the largest group. Approximate percentiles are
-    never used here: for 1, 2, 3, 10 they give 2 instead of 2.5.
-    """
-    if strategy == "auto":
-        strategy = median_strategy(df, keys, limit)
-    if strategy == "inline":
-        return df.groupBy(*keys).agg(F.median(value).alias(alias))
-    if strategy == "sorted":
-        return sorted_median(df, keys, value, alias)
-    raise ValueError(f"unknown median strategy {strategy!r}")
-
-
 def grouped_stats(df: DataFrame, keys: Sequence[str], value: str, digits: int | None = None,
                   prefix: str = "") -> DataFrame:
     """Mean, sample std, min, max, count and null-skipping sum of ``value`` per group."""

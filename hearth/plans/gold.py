@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from hearth.config import ENERGY_CLASSES
 from hearth.functions.dates import year_from_quarter
 from hearth.functions.numeric import round_half_even
-from hearth.operators.aggregate import INLINE_MEDIAN_LIMIT, exact_median
-from hearth.operators.aggregate import median_strategy as pick_median_strategy
+from hearth.operators.aggregate import exact_median
 from hearth.operators.relational import require_columns
 from hearth.plans.lake_sql import with_gold
 from hearth.schemas import GOLD, GOLD_PARTITIONS
@@ -26,31 +25,13 @@ SILVER_SALES_REQUIRED = ("code_departement", "trimestre", "prix_m2")
 SILVER_CERTIFICATES_REQUIRED = ("tv016_departement_code", "trimestre", "classe_consommation_energie")
 
 
-def sales_by_quarter(sales: DataFrame, median_strategy: str = "auto",
-                     median_limit: int = INLINE_MEDIAN_LIMIT, row_bound: int | None = None) -> DataFrame:
-    """Per cell: sale count and the exact median and mean price per m², rounded to whole numbers.
-
-    ``row_bound`` is an upper bound on the number of sales, such as the row count
-    of the raw lines read from Parquet metadata. When it is within the inline limit
-    no cell can exceed it and the size check is skipped.
-    """
+def sales_by_quarter(sales: DataFrame) -> DataFrame:
+    """Per cell: sale count and the exact median and mean price per m², rounded to whole numbers."""
     require_columns(sales, SILVER_SALES_REQUIRED, "silver sales")
     cells = sales.select(F.col("code_departement").alias("departement"), "trimestre", "prix_m2")
     keys = ["departement", "trimestre"]
-    if median_strategy == "auto":
-        if row_bound is not None and row_bound <= median_limit:
-            median_strategy = "inline"
-        else:
-            median_strategy = pick_median_strategy(cells, keys, median_limit)
-    if median_strategy == "inline":
-        agg = cells.groupBy(*keys).agg(
-            F.count("*").alias("nb_ventes"),
-            F.median("prix_m2").alias("_median"),
-            F.avg("prix_m2").alias("_mean"))
-    else:
-        base = cells.groupBy(*keys).agg(F.count("*").alias("nb_ventes"), F.avg("prix_m2").alias("_mean"))
-        med = exact_median(cells, keys, "prix_m2", "_median", strategy=median_strategy)
-        agg = base.join(med, keys, "left")
+    base = cells.groupBy(*keys).agg(F.count("*").alias("nb_ventes"), F.avg("prix_m2").alias("_mean"))
+    agg = base.join(exact_median(cells, keys, "prix_m2", "_median"), keys, "left")
     return agg.select(*keys, "nb_ventes",
                       round_half_even("_median", 0).alias("prix_m2_median"),
                       round_half_even("_mean", 0).alias("prix_m2_mean"))
@@ -76,10 +57,9 @@ def class_shares(certificates: DataFrame, classes: Sequence[str] = ENERGY_CLASSE
                              *[f"classe_{c}" for c in classes], *shares)
 
 
-def gold_indicators(sales: DataFrame, certificates: DataFrame, median_strategy: str = "auto",
-                    median_limit: int = INLINE_MEDIAN_LIMIT, row_bound: int | None = None) -> DataFrame:
+def gold_indicators(sales: DataFrame, certificates: DataFrame) -> DataFrame:
     """The gold table: sales indicators of every cell with a sale, left-joined to its certificates."""
-    s = sales_by_quarter(sales, median_strategy, median_limit, row_bound)
+    s = sales_by_quarter(sales)
     c = class_shares(certificates)
     joined = s.join(c, ["departement", "trimestre"], "left")
     joined = joined.withColumn("annee", year_from_quarter("trimestre"))
@@ -103,7 +83,8 @@ def write_gold(gold: DataFrame, whole_path: str, partitioned_path: str) -> None:
     other; both are replaced on a rerun.
     """
     write_whole(gold, whole_path)
-    write_partitioned(gold, partitioned_path, GOLD_PARTITIONS)
+    written = gold.sparkSession.read.schema(gold.schema).parquet(whole_path)
+    write_partitioned(written, partitioned_path, GOLD_PARTITIONS, keep_others=False)
 
 
 # DuckDB statement of the gold table with the default parameters.

@@ -21,8 +21,8 @@ def route_sales_files(lake_files: DataFrame, years: Sequence[int] = ROUTING_YEAR
                       extensions: Sequence[str] = ROUTING_EXTENSIONS) -> DataFrame:
     """One row per taken file of ``incoming/``: its name, year and landing folder.
 
-    Only direct children of ``incoming/`` are considered. The upload year is read
-    in the session time zone, which the lake's sessions set to UTC.
+    Only direct children of ``incoming/`` are considered. The upload year is
+    that of the time in UTC, whatever the session's time zone.
     """
     require_columns(lake_files, ("path", "last_modified"), "lake listing")
     parts = F.split(lake_key("path"), "/", -1)
@@ -33,7 +33,7 @@ def route_sales_files(lake_files: DataFrame, years: Sequence[int] = ROUTING_YEAR
                                    lambda e: F.col("file_name").endswith(e)))
     lower = F.lower("file_name")
     year = F.coalesce(*[F.when(F.instr(lower, str(y)) > 0, F.lit(y)) for y in years],
-                      F.year("last_modified"))
+                      F.year(F.to_utc_timestamp("last_modified", F.current_timezone())))
     return taken.select("path", "file_name", year.cast("int").alias("annee")).withColumn(
         "landing_prefix", F.concat(F.lit("dvf/"), F.col("annee").cast("string"), F.lit("/")))
 

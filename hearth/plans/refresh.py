@@ -12,6 +12,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,12 +67,12 @@ class LakePaths:
 # Silver ----------------------------------------------------------------------------------
 
 def write_silver(df: DataFrame, path: str, partitions: tuple[str, ...]) -> tuple[int, int]:
-    """Write one silver table partitioned, then count its rows and partitions.
+    """Replace one whole silver table, then count its rows and partitions.
 
-    Nothing is written when no row survives; the counts are then 0 and 0.
+    When no row survives the table is left empty and the counts are 0 and 0.
     """
     spark = df.sparkSession
-    write_partitioned(df, path, partitions)
+    write_partitioned(df, path, partitions, keep_others=False)
     stored = read_partitioned(spark, path, df.schema)
     counts = stored.agg(F.count("*").alias("n"), F.count_distinct(*partitions).alias("p")).first()
     return int(counts["n"]), int(counts["p"])
@@ -141,6 +142,10 @@ ANALYSES: dict[str, Callable[..., dict[str, DataFrame]]] = {
 }
 
 
+#: Errors of an analysis itself; others, such as a lost cluster or a full disk, stop the run.
+ANALYSIS_FAILURES = (AnalysisException, ValueError, KeyError)
+
+
 def run_analyses(sales: DataFrame, certificates: DataFrame, gold: DataFrame, out_dir: str,
                  parallel_jobs: int = 8) -> DataFrame:
     """Run the nine analyses over one gold table and the silver data; one status row each.
@@ -148,17 +153,18 @@ def run_analyses(sales: DataFrame, certificates: DataFrame, gold: DataFrame, out
     Every output table is written under ``out_dir/<analysis>/<table>``. The writes
     are independent jobs, submitted from a few threads so that the cluster runs
     them side by side. A failing analysis is reported with its message and does
-    not stop the others. The energy discount fails when no sale is paired with a
+    not stop the others; the statuses are also written, to ``out_dir/statuses``. The energy discount fails when no sale is paired with a
     D, F or G certificate.
     """
     spark = gold.sparkSession
     failures: dict[str, str] = {}
+    broken: list[Exception] = []
     writes = []
     for name, build in ANALYSES.items():
         try:
             for table, df in build(sales, certificates, gold).items():
                 writes.append((name, df, f"{out_dir}/{name}/{table}"))
-        except Exception as error:
+        except ANALYSIS_FAILURES as error:
             failures[name] = f"{type(error).__name__}: {error}"
 
     def write(job: tuple[str, DataFrame, str]) -> tuple[str, str | None]:
@@ -166,28 +172,35 @@ def run_analyses(sales: DataFrame, certificates: DataFrame, gold: DataFrame, out
         try:
             write_whole(df, path)
             return name, None
-        except Exception as error:
+        except ANALYSIS_FAILURES as error:
             return name, f"{type(error).__name__}: {error}"
+        except Exception as error:
+            broken.append(error)
+            return name, None
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         for name, message in pool.map(write, writes):
             if message is not None:
                 failures.setdefault(name, message)
+    if broken:
+        raise broken[0]
     if "decote_verte" not in failures and spark.read.parquet(f"{out_dir}/decote_verte/energy_discount").isEmpty():
         failures["decote_verte"] = "AnalysisError: no sale is paired with a certificate of class D, F or G"
     report = [(name, "erreur", failures[name]) if name in failures else (name, "succès", None) for name in ANALYSES]
-    return spark.createDataFrame(report, "analyse string, statut string, message string")
+    statuses = spark.createDataFrame(report, "analyse string, statut string, message string")
+    write_whole(statuses, f"{out_dir}/statuses")
+    return statuses
 
 
 # Gold and the whole lake -------------------------------------------------------------------
 
-def gold_refresh(spark: SparkSession, paths: LakePaths, row_bound: int | None = None) -> tuple[DataFrame, DataFrame]:
+def gold_refresh(spark: SparkSession, paths: LakePaths) -> tuple[DataFrame, DataFrame]:
     """Build gold from the written silver folders, write both copies and run the analyses.
 
     Returns gold as written (the whole copy, read back) and the analysis report.
     """
     sales, certificates = read_silver(spark, paths)
-    gold = gold_plan.gold_indicators(sales, certificates, row_bound=row_bound)
+    gold = gold_plan.gold_indicators(sales, certificates)
     gold_plan.write_gold(gold, paths.gold_whole, paths.gold_partitioned)
     stored = spark.read.schema(GOLD).parquet(paths.gold_whole)
     report = run_analyses(sales, certificates, stored, paths.analyses)
@@ -201,12 +214,11 @@ def export_gold_csv(gold: DataFrame, path: str) -> DataFrame:
     return read_csv(gold.sparkSession, path, GOLD).select(*ordered.columns)
 
 
-def lake_refresh(sales: DataFrame, certificates: DataFrame, paths: LakePaths,
-                 row_bound: int | None = None) -> DataFrame:
+def lake_refresh(sales: DataFrame, certificates: DataFrame, paths: LakePaths) -> DataFrame:
     """Silver, gold, the nine analyses and the CSV export in one run; rows written per stage."""
     spark = sales.sparkSession
     silver_report = {r["jeu"]: r["nb_lignes"] for r in silver_refresh(sales, certificates, paths).collect()}
-    gold, report = gold_refresh(spark, paths, row_bound)
+    gold, report = gold_refresh(spark, paths)
     report.collect()
     export_gold_csv(gold, paths.export).count()
     rows = [("silver_sales", silver_report["dvf"]), ("silver_certificates", silver_report["dpe"]),

@@ -50,9 +50,7 @@ def chosen_sale_files(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
     files = (pinned_select(distinct, ["file_path"], {"_year": sale_year_folder("file_path")})
              .where(F.col("_year").isin(*year_names)))
     if not all_files:
-        # The smallest path from the set of a year's paths: a set aggregates by
-        # hashing, where a minimum of text would sort the paths by year.
-        files = files.groupBy("_year").agg(F.array_min(F.collect_set("file_path")).alias("file_path"))
+        files = files.groupBy("_year").agg(F.min("file_path").alias("file_path"))
     return sorted(r["file_path"] for r in files.select("file_path").collect())
 
 

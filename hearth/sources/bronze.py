@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.config import CERTIFICATE_FIELDS
-from hearth.functions.dates import parse_iso_date_prefix
+from hearth.functions.dates import parse_iso_date_start
 from hearth.functions.paths import lake_key, path_segment
 from hearth.functions.text import clean_code
 from hearth.operators.relational import pinned_select
@@ -33,8 +34,16 @@ def read_sales_text(spark: SparkSession, paths: Sequence[str] | str) -> DataFram
     ``sale_records`` table; absent columns are null and unknown ones are dropped.
     ``NA`` stays text here, the cleaning decides what is missing.
     """
-    raw = (spark.read.option("sep", "|").option("header", True).option("inferSchema", False)
-           .option("mode", "PERMISSIVE").csv(paths if isinstance(paths, str) else list(paths)))
+    reader = spark.read.option("sep", "|").option("header", True).option("mode", "PERMISSIVE")
+    files = spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles()
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        layouts.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    return reduce(DataFrame.unionAll, [_bound_columns(reader.csv(same)) for same in layouts.values()])
+
+
+def _bound_columns(raw: DataFrame) -> DataFrame:
+    """The columns of ``sale_records`` from files that share one header line."""
     renamed = {c: header_to_column(c) for c in raw.columns}
     cols = [F.col("_metadata.file_path").alias("file_path")]
     for name in SALE_RECORD_COLUMNS:
@@ -98,7 +107,7 @@ def extract_certificates(docs: DataFrame, departments: Sequence[str], start: str
     """
     fields = parse_payloads(docs, fields=CERTIFICATE_FIELDS)
     dept = clean_code("tv016_departement_code")
-    issued = parse_iso_date_prefix("date_etablissement_dpe")
+    issued = parse_iso_date_start("date_etablissement_dpe")
     return (fields
             .where(dept.isin(*departments)
                    & issued.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))

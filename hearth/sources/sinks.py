@@ -38,8 +38,10 @@ def _remove(spark: SparkSession, path: str) -> None:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write Snappy Parquet partitioned by ``partition_cols``, replacing only those partitions.
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], keep_others: bool = True) -> None:
+    """Write Snappy Parquet partitioned by ``partition_cols``.
+
+    Only the written partitions are replaced, or without ``keep_others`` the whole table.
 
     The rebalance hint lets adaptive execution split a hot partition over several
     tasks and merge small ones, so a skewed department-quarter neither lands in one
@@ -47,7 +49,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -
     """
     (df.hint("rebalance", *partition_cols)
      .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
      .option("compression", "snappy")
      .partitionBy(*partition_cols)
      .parquet(path))

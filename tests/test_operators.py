@@ -8,7 +8,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from hearth.operators.aggregate import exact_median, median_strategy
+from hearth.operators.aggregate import exact_median
 from hearth.operators.joins import commune_pairs
 from hearth.operators.relational import pinned_select
 from hearth.plans.discount import discount_from_pairs
@@ -31,20 +31,13 @@ def brute_medians(rows):
     return {k: statistics.median(vs) for k, vs in groups.items()}
 
 
-@pytest.mark.parametrize("strategy", ["inline", "sorted"])
-def test_exact_median_matches_brute_force(spark, strategy):
+def test_exact_median_matches_brute_force(spark):
     rows = skewed_values()
     df = spark.createDataFrame(rows, "k string, v double").repartition(5)
-    got = {r.k: r.median for r in exact_median(df, ["k"], "v", strategy=strategy).collect()}
+    got = {r.k: r.median for r in exact_median(df, ["k"], "v").collect()}
     assert got == pytest.approx(brute_medians(rows))
 
 
-def test_median_strategy_switches_on_largest_group(spark):
-    df = spark.createDataFrame(skewed_values(), "k string, v double")
-    assert median_strategy(df, ["k"], limit=5000) == "inline"
-    assert median_strategy(df, ["k"], limit=100) == "sorted"
-
-
 def test_commune_pairs_equal_explicit_pairs(spark):
     sales = [("59183", 10.0), ("59183", 20.0), ("59183", 20.0), ("34172", 5.0), (None, 7.0), ("92012", 1.0)]
     certs = [("59183", "D"), ("59183", "D"), ("59183", "F"), ("34172", "G"), (None, "D"), ("34172", None),
