@@ -128,7 +128,7 @@ def compile_model(lang: list[str], gram: np.ndarray, n: np.ndarray) -> LanguageM
             node_of[kept] = total + np.arange(len(kept))
             costs = np.concatenate([costs, new], axis=1)
             total += len(kept)
-    return LanguageModel(languages, symbols, node_of, costs.reshape(len(languages), -1))
+    return LanguageModel(languages, symbols, node_of, costs.reshape(len(languages), total * size))
 
 
 def code_lengths(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
