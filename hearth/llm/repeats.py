@@ -19,9 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.arrays import pieces
+from hearth.llm.words import mixed
+from hearth.sources.sinks import stored
 
 #: Bytes of a passage that counts as repeated, and of the anchors in it.
-LENGTH, ANCHOR = 100, 32
+LENGTH, ANCHOR = 100, 24
+#: Bytes of text whose anchors are sought at once, so that the arrays stay in the cache.
+BLOCK = 1 << 17
 #: Bytes of passages that one suffix array holds, about.
 ARRAY_BYTES = 1 << 19
 #: Byte that UTF-8 text never holds.
@@ -36,6 +40,16 @@ def _words(data: np.ndarray) -> np.ndarray:
 
 def anchors(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Runs of passages that share an anchor: its hash, text number, first start and count."""
+    found, low = [], 0
+    while low < len(bounds) - 1:
+        high = max(int(np.searchsorted(bounds, bounds[low] + BLOCK, "right")) - 1, low + 1)
+        anchor, owner, start, count = _block_anchors(data[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low], length)
+        found.append((anchor, owner + low, start, count))
+        low = high
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 4
+
+
+def _block_anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     empty = np.zeros(0, np.int64)
     if len(data) < length:
         return empty, empty, empty, empty
@@ -45,8 +59,8 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tuple
     for k in range(8, ANCHOR, 8):
         key = (key ^ (key >> np.uint64(29)) ^ words[k : n + k]) * np.uint64(0xBF58476D1CE4E5B9)
     key ^= key >> np.uint64(32)
-    # The position takes the place of the hash's lowest bits, so ties go to the leftmost.
-    bits = np.uint64(len(data).bit_length())
+    # The position takes the place of the hash's lower half, so ties go to the leftmost.
+    bits = np.uint64(32)
     least = (key >> bits << bits) | np.arange(n, dtype=np.uint64)
     span, width = length - ANCHOR + 1, 1
     while width * 2 <= span:
@@ -132,9 +146,9 @@ def _spans(anchor: np.ndarray, keys: np.ndarray, starts: np.ndarray, texts: list
     anchor, keys, starts, texts = anchor[order], keys[order], starts[order], [texts[i] for i in order.tolist()]
     # Of equal passages only the first is searched; the others are repeats throughout.
     first: dict[bytes, int] = {}
-    kept = np.array([first.setdefault(t, i) == i for i, t in enumerate(texts)])
+    kept = np.array([first.setdefault(t, i) == i for i, t in enumerate(texts)], bool)
     copies = np.flatnonzero(~kept)
-    found = [(keys[copies], starts[copies], starts[copies] + [len(texts[i]) for i in copies])]
+    found = [(keys[copies], starts[copies], starts[copies] + np.array([len(texts[i]) for i in copies], np.int64))]
     # An anchor left with one passage has nothing more to find.
     _, group, n = np.unique(anchor[kept], return_inverse=True, return_counts=True)
     kept = np.flatnonzero(kept)[n[group] > 1]
@@ -179,16 +193,11 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in pieces(batches, "text"):
             anchor, owner, _, _ = anchors(data, bounds)
-            order = np.lexsort((anchor, owner))
-            anchor, owner = anchor[order], owner[order]
-            first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]))[: len(anchor)])
-            n = np.diff(np.append(first, len(anchor)))
-            own = rows.column(0).take(pa.array(owner[first]))
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[first]), own, pa.array(n)], ["anchor", "key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), rows.column(0).take(pa.array(owner))], ["anchor", "key"])
 
-    found = texts.mapInArrow(find, "anchor long, key long, n long")
-    often = found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    places = found.select("anchor", "key").join(often, "anchor", "left_semi").groupBy("key").agg(F.collect_list("anchor").alias("places"))
+    found = stored(texts.mapInArrow(find, "anchor long, key long"))
+    often = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    places = found.join(often, "anchor", "left_semi").groupBy("key").agg(F.collect_list("anchor").alias("places"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in pieces(batches, "text"):
@@ -200,12 +209,21 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             anchor, owner, start, count = anchor[again], owner[again], start[again], count[again]
             low, whole = bounds[owner] + start, data.tobytes()
             passages = [whole[a:b] for a, b in zip(low.tolist(), (low + count + LENGTH - 1).tolist())]
-            own = rows.column(rows.schema.get_field_index("key")).take(pa.array(owner))
-            arrays = [pa.array(anchor), own, pa.array(start), pa.array(passages, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["anchor", "key", "start", "passage"])
-
+            keys = rows.column(rows.schema.get_field_index("key")).to_numpy()[owner]
+            # A passage that an earlier one here equals is a repeat throughout. It travels as a
+            # bare span, spread by its key, so that a frequent passage loads no single task.
+            first: dict[bytes, int] = {}
+            order = np.lexsort((start, keys))
+            again = np.zeros(len(keys), bool)
+            again[order] = [first.setdefault(passages[i], i) != i for i in order.tolist()]
+            passages = [None if known else passage for known, passage in zip(again.tolist(), passages)]
+            anchor = np.where(again, mixed(keys.astype(np.uint64)).view(np.int64), anchor)
+            arrays = [anchor, keys, start, start + count + LENGTH - 1]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, arrays), pa.array(passages, pa.binary())], names)
+
+    names = ["anchor", "key", "low", "high", "passage"]
     # All texts pass, as in without_repeats, so that Spark shuffles them once for both joins.
-    passages = texts.join(places, "key", "left").mapInArrow(cut, "anchor long, key long, start long, passage binary")
+    passages = texts.join(places, "key", "left").mapInArrow(cut, "anchor long, key long, low long, high long, passage binary")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -213,8 +231,11 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
         def flush() -> pa.RecordBatch:
             rows = pa.Table.from_batches(held)
-            arrays = _spans(rows["anchor"].to_numpy(), rows["key"].to_numpy(), rows["start"].to_numpy(), rows["passage"].to_pylist())
-            return pa.RecordBatch.from_arrays([*map(pa.array, arrays)], ["key", "low", "high"])
+            bare = rows.filter(rows["passage"].is_null())
+            rows = rows.filter(rows["passage"].is_valid())
+            arrays = _spans(rows["anchor"].to_numpy(), rows["key"].to_numpy(), rows["low"].to_numpy(), rows["passage"].to_pylist())
+            columns = ["key", "low", "high"]
+            return pa.RecordBatch.from_arrays([pa.array(np.append(bare[c].to_numpy(), x)) for c, x in zip(columns, arrays)], columns)
 
         for batch in batches:
             if size > ARRAY_BYTES:  # cut before the last anchor that has begun
