@@ -181,6 +181,15 @@ def merged(keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndar
     return keys[first], low[first], reach[np.append(first[1:], len(keys)) - 1]
 
 
+def _whole_copies(texts: DataFrame) -> DataFrame:
+    """Columns key, low and high: all of each text that a smaller key has too."""
+    marked = texts.where(F.octet_length("text") >= LENGTH).select("key", F.octet_length("text").alias("high"), F.sha2("text", 256).alias("digest"))
+    first = marked.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # The short table of repeated digests is stored, so that Spark can split a frequent one's rows.
+    copies = marked.join(stored(first), "digest").where("key > first")
+    return stored(copies.select("key", F.lit(0).cast("long").alias("low"), F.col("high").cast("long").alias("high")))
+
+
 def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns key, low and high: bytes of texts in passages that occur earlier.
 
@@ -189,14 +198,16 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     spans.
     """
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    # Copies of a whole text are repeats throughout, and no passage occurs first in one.
+    copies = _whole_copies(texts)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in pieces(batches, "text"):
             anchor, owner, _, _ = anchors(data, bounds)
             yield pa.RecordBatch.from_arrays([pa.array(anchor), rows.column(0).take(pa.array(owner))], ["anchor", "key"])
 
-    found = stored(texts.mapInArrow(find, "anchor long, key long"))
-    often = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    found = stored(texts.join(copies, "key", "left_anti").mapInArrow(find, "anchor long, key long"))
+    often = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"))
     places = found.join(often, "anchor", "left_semi").groupBy("key").agg(F.collect_list("anchor").alias("places"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,7 +262,7 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             yield flush()
 
     by_anchor = passages.repartition("anchor").sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(search, "key long, low long, high long")
+    return by_anchor.mapInArrow(search, "key long, low long, high long").unionByName(copies)
 
 
 def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
