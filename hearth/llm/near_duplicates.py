@@ -6,9 +6,10 @@ two texts agree in a sketch when they share units in the same order, which follo
 similarity. Texts that agree in one of several sketches are candidates. They are verified by
 aligning their units within a band about the diagonal that is as wide as similar texts need.
 
-Copies are joined before that. In each bucket of a sketch every text is compared with the
-bucket's least and with the text before it, so a bucket of any size costs two comparisons
-for each text.
+Copies are joined before that. In each bucket of a sketch every text is first compared with
+the text that agrees with the most others and with the text before it, which joins most
+groups at two comparisons for each text. Then all texts of a bucket that are still in
+different groups are compared with each other, block by block.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from hearth.sources.sinks import stored
 WORDS, SIMILARITY = 5, 0.8
 #: Sketches of a text, and units in each. At similarity 0.8 a pair is missed once in 5,000.
 SKETCHES, UNITS = 12, 3
+#: Texts, and units of texts, in a block whose texts are compared at once; both are about.
+BLOCK_TEXTS, BLOCK_UNITS = 128, 1 << 18
 
 
 def text_units(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,6 +88,66 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return len(ends) / max(len(a) + len(b) - len(ends), 1)
 
 
+def shared_units(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Number of units that each two texts share, whatever their order."""
+    n = len(bounds) - 1
+    owner = np.repeat(np.arange(n), np.diff(bounds))
+    _, kind, held = np.unique(units, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(held[kind] > 1)
+    several = several[np.argsort(kind[several], kind="stable")]
+    column = (np.cumsum(held > 1) - 1)[kind[several]]
+    out = np.zeros((n, n))
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [low, low + 4096]))
+        holds = np.zeros((n, 4096), np.float32)
+        holds[owner[several[part]], column[part] - low] = 1
+        out += holds @ holds.T
+    return out
+
+
+def _compare_blocks(rows: pa.Table) -> pa.Table:
+    """Links (a, b) that join the groups of two blocks' texts, or of one block's."""
+    units, before, _ = text_units(*utf8(rows["text"].combine_chunks()))
+    sizes, shared = np.diff(before), shared_units(units, before)
+    _, group = np.unique(rows["component"].to_numpy(), return_inverse=True)
+    block = rows["block"].to_numpy()
+    # No alignment has more than the shared units.
+    close = shared / np.maximum(sizes[:, None] + sizes - shared, 1) >= SIMILARITY
+    close &= group[:, None] != group
+    if rows["low"][0] != rows["high"][0]:
+        close &= block[:, None] != block
+    links = []
+    for i, j in np.argwhere(np.triu(close)).tolist():
+        if group[i] != group[j] and alignment_similarity(units[before[i] : before[i + 1]], units[before[j] : before[j + 1]]) >= SIMILARITY:
+            group[group == group[j]] = group[i]
+            links.append((i, j))
+    at = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": rows["first"].take(pa.array(at[:, 0])), "b": rows["first"].take(pa.array(at[:, 1]))})
+
+
+def _remaining_links(shared: DataFrame, joined: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between texts that share a bucket and are in different components so far.
+
+    A bucket's largest component is not compared within itself. Its texts and the others are
+    dealt over blocks, and each block of others meets every block of the bucket in one task.
+    """
+    members = shared.where("n > 2").join(joined.withColumnRenamed("member", "first"), "first", "left")
+    members = members.select("bucket", "first", "units", F.coalesce("component", "first").alias("component"))
+    load = F.sum(F.lit(1 / BLOCK_TEXTS) + F.col("units") / BLOCK_UNITS)
+    parts = members.groupBy("bucket", "component").agg(load.alias("load"))
+    buckets = parts.groupBy("bucket").agg(F.max(F.struct("load", "component")).alias("main"), F.sum("load").alias("load"), F.count("*").alias("n"))
+    others = F.ceil(F.col("load") - F.col("main.load") - 1e-9)
+    mains = F.when(F.col("load") > 1, F.ceil("main.load")).otherwise(0)
+    buckets = buckets.where("n > 1").select("bucket", F.col("main.component").alias("main"), others.alias("others"), mains.alias("mains"))
+    spread, is_main = F.xxhash64("first", F.lit("block")), F.col("component") == F.col("main")
+    own = F.when(~is_main, F.pmod(spread, "others")).when(F.col("mains") > 0, F.col("others") + F.pmod(spread, "mains")).otherwise(0)
+    met = F.sequence(F.lit(0).cast("long"), F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains")))
+    dealt = members.join(buckets, "bucket").select("bucket", "first", "component", own.cast("long").alias("block"), F.explode(met).alias("other"))
+    dealt = dealt.select("bucket", "first", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    rows = dealt.join(texts.withColumnRenamed("key", "first"), "first")
+    return rows.groupBy("bucket", "low", "high").applyInArrow(_compare_blocks, "a long, b long")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns key, group_id and kept for each row: groups of texts that are nearly the same.
 
@@ -106,12 +169,14 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     found = stored(texts.mapInArrow(sketch, "key long, whole long, units long, sketches array<long>"))
     first = found.groupBy("whole", "units").agg(F.min("key").alias("first"), F.min("sketches").alias("sketches"))
-    buckets = first.select("first", F.explode("sketches").alias("bucket"))
-    held = buckets.groupBy("bucket").agg(F.min("first").alias("least"), F.count("*").alias("n")).where("n > 1")
-    shared = buckets.join(held, "bucket")
+    buckets = first.where("first IS NOT NULL").select("first", "units", F.explode("sketches").alias("bucket"))
+    held = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(buckets.join(held, "bucket"))
+    agreeing = shared.join(shared.groupBy("first").agg(F.sum("n").alias("agreeing")), "first")
+    centres = agreeing.groupBy("bucket").agg(F.max(F.struct("agreeing", -F.col("first"), "first"))["first"].alias("centre"))
     previous = F.lag("first").over(Window.partitionBy("bucket").orderBy("first"))
-    shared = shared.select("first", "least", previous.alias("previous"))
-    pairs = shared.select(F.explode(F.array("least", "previous")).alias("a"), F.col("first").alias("b")).where("a < b").distinct()
+    near = shared.join(centres, "bucket").select("first", "centre", previous.alias("previous"))
+    pairs = near.select(F.explode(F.array("centre", "previous")).alias("a"), F.col("first").alias("b")).where("a <> b").distinct()
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: tuple[int, np.ndarray] = (-1, np.zeros(0, np.uint64))
@@ -128,7 +193,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     once = texts.where("key IS NOT NULL")
     others = pairs.join(once.withColumnRenamed("key", "b"), "b").withColumnRenamed("text", "other")
     compared = others.join(once.withColumnRenamed("key", "a"), "a").select("a", "b", "text", "other")
-    links = compared.mapInArrow(verify, "a long, b long")
+    joined = stored(components(compared.mapInArrow(verify, "a long, b long")))
+    links = joined.toDF("a", "b").union(_remaining_links(shared, joined, once))
     copies = found.join(first.select("whole", "units", "first"), ["whole", "units"]).select("key", "first")
     grouped = copies.join(components(links).withColumnRenamed("member", "first"), "first", "left")
     grouped = grouped.select("key", F.coalesce("component", "first").alias("group_id")).distinct()
