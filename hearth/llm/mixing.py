@@ -58,7 +58,9 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     left = F.sum("source_size").over(whole) - F.coalesce(F.sum("most").over(before), F.lit(0))
     shares = F.sum("share").over(whole) - F.coalesce(F.sum("share").over(before), F.lit(0))
     rows = rows.withColumn("level", left / shares)
-    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(whole)["level"]
+    # Sources that are full at the same level count in the order in which they were added up.
+    place = F.struct("full_at", F.col("source").isNull().alias("unnamed"), "source", "level")
+    level = F.min(F.when(F.col("level") <= F.col("full_at"), place)).over(whole)["level"]
     target = F.least(F.col("most").cast("double"), F.coalesce(level, F.lit(0.0)) * F.col("share"))
     return rows.select("source", "source_size", target.alias("target"))
 
