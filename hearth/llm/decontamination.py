@@ -5,7 +5,8 @@ a number gives way to a placeholder of its type. Every run of five template word
 and joined with the benchmark's runs. A fixed-size bit table of the benchmark's hashes keeps
 nearly all other runs out of that join. An item counts as found when the document holds at
 least four fifths of its runs and the slots are filled consistently: each value in the item
-stands for one value in the document wherever it occurs.
+stands for one value in the document. One place in the document where both hold is enough,
+so several variants of an item do not hide each other.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _runs(df: DataFrame, key: str, text: str, table: bytes | None) -> DataFrame:
-    """Distinct runs of template words (hash, key, slots), if a table is given those in it."""
+    """Runs of template words (hash, key, place in the text, slots), if a table is given those in it."""
     shared = df.sparkSession.sparkContext.broadcast(table)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,14 +83,12 @@ def _runs(df: DataFrame, key: str, text: str, table: bytes | None) -> DataFrame:
             place = counts[owner] + at - before[owner]
             slots = np.append(values, np.zeros(WORDS, np.uint64))[place[:, None] + np.arange(WORDS)]
             slots[place[:, None] + np.arange(WORDS) >= counts[owner + 1][:, None]] = 0
-            found = np.column_stack([owner.astype(np.uint64), hashes[at], slots])
-            found = np.unique(found, axis=0) if len(found) else found
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * WORDS), pa.array(found[:, 2:].ravel().view(np.int64)))
-            own = rows.column(0).take(pa.array(found[:, 0].astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 1].copy().view(np.int64)), own, lists], ["run", "key", "slots"])
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WORDS), pa.array(slots.ravel().view(np.int64)))
+            own = rows.column(0).take(pa.array(owner))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), own, pa.array(place - counts[owner]), lists], ["run", "key", "place", "slots"])
 
     texts = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
-    return texts.mapInArrow(find, "run long, key long, slots array<long>")
+    return texts.mapInArrow(find, "run long, key long, place long, slots array<long>")
 
 
 def _bit_table(runs: DataFrame) -> bytes:
@@ -113,16 +112,26 @@ def find_benchmark(
     five words is one run, found only in documents that are that short. Documents or items
     that repeat a key count as one.
     """
-    items = stored(_runs(benchmark, item, item_text, None).toDF("run", "item", "item_slots").distinct())
+    items = stored(_runs(benchmark, item, item_text, None).toDF("run", "item", "item_place", "item_slots").distinct())
     held = _runs(df, key, text, _bit_table(items)).distinct()
-    sizes = items.groupBy("item").agg(F.count_distinct("run").alias("runs"))
-    hits = stored(held.join(items, "run").select("key", "item", "run", F.arrays_zip("item_slots", "slots").alias("pairs")))
+    sizes = items.groupBy("item").agg(F.count_distinct("run").alias("runs"), (F.max("item_place") + 1).alias("length"))
+    start = (F.col("place") - F.col("item_place")).alias("start")
+    hits = stored(held.join(items, "run").select("key", "item", "run", start, F.arrays_zip("item_slots", "slots").alias("pairs")))
     shares = hits.groupBy("key", "item").agg(F.count_distinct("run").alias("held")).join(sizes, "item")
-    shares = shares.withColumn("share", F.col("held") / F.col("runs")).where(F.col("share") >= SHARE)
-    slots = hits.join(shares, ["key", "item"], "left_semi").select("key", "item", F.explode("pairs").alias("p")).where("p.item_slots <> 0")
-    filled = slots.groupBy("key", "item", "p.item_slots", "p.slots").count()
-    best = filled.groupBy("key", "item", "item_slots").agg(F.max("count").alias("best"), F.sum("count").alias("all"))
-    steady = best.groupBy("key", "item").agg((F.sum("best") / F.sum("all")).alias("consistency"))
-    found = shares.join(steady, ["key", "item"], "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
-    found = found.where(F.col("consistency") >= SHARE)
+    shares = shares.where(F.col("held") / F.col("runs") >= SHARE).select("key", "item", "runs", "length")
+    # The whole document, one exact start, and starts that differ by less than half the item.
+    starts = [F.lit(0), F.col("start"), F.floor(F.col("start") / F.col("length")), F.floor(F.col("start") / F.col("length") + 0.5)]
+    spots = F.explode(F.array(*(F.struct(F.lit(i).alias("kind"), x.cast("long").alias("at")) for i, x in enumerate(starts))))
+    near = hits.join(shares, ["key", "item"]).select("key", "item", "run", "runs", "pairs", spots.alias("spot")).select("*", "spot.*")
+    spot = ["key", "item", "kind", "at"]
+    parts = near.groupBy(*spot, "runs").agg(F.count_distinct("run").alias("held"))
+    parts = parts.select(*spot, (F.col("held") / F.col("runs")).alias("share")).where(F.col("share") >= SHARE)
+    slots = near.join(parts, spot, "left_semi").select(*spot, "run", "pairs").distinct()
+    slots = slots.select(*spot, F.explode("pairs").alias("p")).where("p.item_slots <> 0")
+    filled = slots.groupBy(*spot, "p.item_slots", "p.slots").count()
+    best = filled.groupBy(*spot, "item_slots").agg(F.max("count").alias("best"), F.sum("count").alias("all"))
+    steady = best.groupBy(*spot).agg((F.sum("best") / F.sum("all")).alias("consistency"))
+    found = parts.join(steady, spot, "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
+    found = found.where(F.col("consistency") >= SHARE).groupBy("key", "item").agg(F.max(F.struct("share", "consistency")).alias("best"))
+    found = found.select("key", "item", "best.*")
     return found.select(F.col("key").alias(key), F.col("item").alias(item), "share", "consistency")
