@@ -2,7 +2,8 @@
 
 Texts become templates: a number, a name (a capital that begins no sentence) or a unit after
 a number gives way to a placeholder of its type. Every run of five template words is hashed
-and joined with the benchmark's runs. A fixed-size bit table of the benchmark's hashes keeps
+and joined with the benchmark's runs. An item of fewer than nine words is one run, looked for
+in documents' runs of its length. A fixed-size bit table of the benchmark's hashes keeps
 nearly all other runs out of that join. An item counts as found when the document holds at
 least four fifths of its runs and the slots are filled consistently: each value in the item
 stands for one value in the document. One place in the document where both hold is enough,
@@ -19,10 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.arrays import pieces
-from hearth.llm.words import LOWER, shingle_hashes, word_hashes
+from hearth.llm.words import BASE, LOWER, mixed, word_hashes
 from hearth.sources.sinks import stored
 
 WORDS, SHARE = 5, 0.8
+#: Words of the longest item that is one run.
+SHORT = 8
 #: Bits of the table that stands for the benchmark's runs, whatever their number.
 BITS = 1 << 24
 UNITS = (
@@ -69,26 +72,67 @@ def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.where(kind > 0, kind, words), np.where(kind > 0, words, np.uint64(0)), counts
 
 
-def _runs(df: DataFrame, key: str, text: str, table: bytes | None) -> DataFrame:
-    """Runs of template words (hash, key, place in the text, slots), if a table is given those in it."""
+def _run_hashes(first: np.ndarray, words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the runs of `size` words at the given places; `first` holds their first words."""
+    out = mixed(first[at])
+    for k in range(1, size):
+        out = mixed(out * np.uint64(BASE) + words[at + k])
+    return out
+
+
+def _readings(words: np.ndarray, values: np.ndarray, counts: np.ndarray, sizes: list[int] | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Size, places and hashes of runs: a document's of the given sizes, or without them an item's.
+
+    A document's run is also read as if it began a sentence, as items do. A short run of
+    slots alone says nothing as a template, so there its own words count.
+    """
+    n = np.diff(counts)
+    left = np.repeat(counts[1:], n) - np.arange(len(words))
+    length = np.repeat(n, n)
+    plain = np.where(values > 0, values, words)
+    opening = np.where((words == NAME) | (words == UNIT), values, words)
+    fixed = np.append(0, np.cumsum(values == 0))
+    for size in range(1, SHORT + 1) if sizes is None else sizes:
+        fits = left >= size
+        if sizes is None:
+            fits &= (length == size) | ((length > SHORT) & (size == WORDS))
+        at = np.flatnonzero(fits)
+        empty = fixed[at + size] == fixed[at]
+        if sizes is None:
+            empty &= length[at] <= SHORT
+            yield size, at[~empty], _run_hashes(words, words, at[~empty], size)
+        else:
+            yield size, at, _run_hashes(words, words, at, size)
+            named = at[opening[at] != words[at]]
+            yield size, named, _run_hashes(opening, words, named, size)
+        yield size, at[empty], _run_hashes(plain, plain, at[empty], size)
+
+
+def _runs(df: DataFrame, key: str, text: str, table: bytes | None = None, sizes: list[int] | None = None) -> DataFrame:
+    """Runs of template words (hash, key, size, place in the text, slots).
+
+    With a table and sizes they are a document's, and those in the table alone.
+    """
     shared = df.sparkSession.sparkContext.broadcast(table)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value and np.unpackbits(np.frombuffer(shared.value, np.uint8), bitorder="little").view(bool)
         for rows, data, bounds in pieces(batches, "text"):
             words, values, counts = templates(data, bounds)
-            hashes, before = shingle_hashes(words, counts, WORDS)
-            at = np.arange(len(hashes)) if known is None else np.flatnonzero(known[hashes & np.uint64(BITS - 1)])
-            owner = np.searchsorted(before, at, "right") - 1
-            place = counts[owner] + at - before[owner]
-            slots = np.append(values, np.zeros(WORDS, np.uint64))[place[:, None] + np.arange(WORDS)]
-            slots[place[:, None] + np.arange(WORDS) >= counts[owner + 1][:, None]] = 0
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WORDS), pa.array(slots.ravel().view(np.int64)))
-            own = rows.column(0).take(pa.array(owner))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), own, pa.array(place - counts[owner]), lists], ["run", "key", "place", "slots"])
+            padded = np.append(values, np.zeros(SHORT, np.uint64))
+            for size, at, hashes in _readings(words, values, counts, sizes):
+                if known is not None:
+                    held = known[hashes & np.uint64(BITS - 1)]
+                    at, hashes = at[held], hashes[held]
+                owner = np.searchsorted(counts, at, "right") - 1
+                slots = padded[at[:, None] + np.arange(SHORT)]
+                slots[:, size:] = 0
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * SHORT), pa.array(slots.ravel().view(np.int64)))
+                arrays = [pa.array(hashes.view(np.int64)), rows.column(0).take(pa.array(owner)), pa.array(np.full(len(at), size)), pa.array(at - counts[owner]), lists]
+                yield pa.RecordBatch.from_arrays(arrays, ["run", "key", "size", "place", "slots"])
 
     texts = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
-    return texts.mapInArrow(find, "run long, key long, place long, slots array<long>")
+    return texts.mapInArrow(find, "run long, key long, size long, place long, slots array<long>")
 
 
 def _bit_table(runs: DataFrame) -> bytes:
@@ -108,12 +152,12 @@ def find_benchmark(
 
     share is the part of the item's runs that the document holds; consistency is the part of
     its slots that are filled as the most frequent filling of the same value (1 without
-    slots). Null and empty texts hold nothing and are found nowhere. An item of fewer than
-    five words is one run, found only in documents that are that short. Documents or items
-    that repeat a key count as one.
+    slots). Null and empty texts hold nothing and are found nowhere. Documents or items that
+    repeat a key count as one.
     """
-    items = stored(_runs(benchmark, item, item_text, None).toDF("run", "item", "item_place", "item_slots").distinct())
-    held = _runs(df, key, text, _bit_table(items)).distinct()
+    items = stored(_runs(benchmark, item, item_text).toDF("run", "item", "size", "item_place", "item_slots").distinct())
+    lengths = [r["size"] for r in items.select("size").distinct().collect()]  # SHORT at most
+    held = _runs(df, key, text, _bit_table(items), lengths).drop("size").distinct()
     sizes = items.groupBy("item").agg(F.count_distinct("run").alias("runs"), (F.max("item_place") + 1).alias("length"))
     start = (F.col("place") - F.col("item_place")).alias("start")
     hits = stored(held.join(items, "run").select("key", "item", "run", start, F.arrays_zip("item_slots", "slots").alias("pairs")))
