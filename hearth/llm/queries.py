@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import decontamination, language, likelihood, mixing, near_duplicates as near, personal_data as personal, repeats, sharding, tokens, vectors
+from hearth.llm import (
+    decontamination,
+    language,
+    likelihood,
+    mixing,
+    near_duplicates as near,
+    personal_data as personal,
+    repeats,
+    resampling,
+    sharding,
+    tokens,
+    vectors,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +88,9 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     return scores.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark, and the rank of the tenth drawn."""
+    drawn = resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), keep=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
