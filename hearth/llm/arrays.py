@@ -68,10 +68,12 @@ def with_text_columns(
     keep: Sequence[str],
     fields: Sequence[StructField],
     compute: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Sequence[pa.Array]],
+    size: int = PIECE_BYTES,
 ) -> DataFrame:
     """The kept columns and new ones that `compute` derives from whole texts.
 
-    compute gets rows, their text bytes and offsets, and returns one array for each field.
+    compute gets rows holding about `size` bytes of text, their text bytes and offsets, and
+    returns one array for each field.
     A kept column whose name equals a new one's, letter case aside, gives way to it.
     """
     taken = {f.name.lower() for f in fields}
@@ -80,7 +82,7 @@ def with_text_columns(
     names = schema.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in pieces(batches, text):
+        for rows, data, bounds in pieces(batches, text, size):
             old = [rows.column(rows.schema.get_field_index(c)) for c in kept]
             yield pa.RecordBatch.from_arrays([*old, *compute(rows, data, bounds)], names)
 

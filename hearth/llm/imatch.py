@@ -12,11 +12,10 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import StringType, StructField
 
 from hearth.llm.arrays import pieces, with_text_columns
 from hearth.llm.resampling import WORD_BYTES
@@ -28,6 +27,8 @@ PARTS = 32
 SIZES = 2
 #: Hex digits of one hash; a part without a term of the text has zeros.
 DIGITS = 4
+#: Bytes of text handled at once; each takes some fifty bytes of memory meanwhile.
+PIECE_BYTES = 1 << 20
 
 _TERM_BYTES = np.frombuffer(WORD_BYTES, np.uint8)
 _SEEDS = mixed(np.arange(1, PARTS + 1, dtype=np.uint64) * np.uint64(BASE))
@@ -55,7 +56,7 @@ def lexicon(docs: DataFrame, lowest: float = math.log(5), highest: float = math.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, bounds in pieces(batches, text):
+        for _, data, bounds in pieces(batches, text, PIECE_BYTES):
             terms, n = np.unique(distinct_terms(data, bounds)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
 
@@ -79,7 +80,7 @@ def fingerprint(
     def compute(_: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
         return [pa.array(_fingerprints(data, bounds, shared.value))]
 
-    return with_text_columns(docs, text, keep or docs.columns, [StructField(into, StringType())], compute)
+    return with_text_columns(docs, text, keep or docs.columns, [StructField(into, StringType())], compute, PIECE_BYTES)
 
 
 def _fingerprints(data: np.ndarray, bounds: np.ndarray, lexicon_terms: np.ndarray) -> list[str]:
@@ -106,8 +107,7 @@ def _fingerprints(data: np.ndarray, bounds: np.ndarray, lexicon_terms: np.ndarra
     return [f"{level[i]:02d}{digits[i * width : (i + 1) * width]}" for i in range(n)]
 
 
-@F.pandas_udf(DoubleType())
-def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
+def likeness(left: str | Column, right: str | Column) -> Column:
     """Likeness of two fingerprints, from 0 to 1: the share of equal hashes among the parts of
     the same size in which either text has a term.
 
@@ -115,19 +115,14 @@ def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
     their likeness is 0. Texts without any term are alike only to each other. Null is like
     nothing.
     """
-    return pd.Series([_likeness(a, b) for a, b in zip(left, right)], dtype=float)
-
-
-def _likeness(a: str | None, b: str | None) -> float:
-    if a is None or b is None:
-        return 0.0
-    if a == b:
-        return 1.0
-    width, shift = PARTS * DIGITS, int(b[:2]) - int(a[:2])
-    if abs(shift) >= SIZES:
-        return 0.0
-    a, b = a[2 + max(shift, 0) * width :], b[2 + max(-shift, 0) * width :]
-    common = min(len(a), len(b))
-    x, y = np.frombuffer(bytes.fromhex(a[:common]), ">u2"), np.frombuffer(bytes.fromhex(b[:common]), ">u2")
-    either = (x | y) != 0
-    return float((x == y)[either].mean()) if either.any() else 0.0
+    left, right = (F.col(c) if isinstance(c, str) else c for c in (left, right))
+    further = F.substring(right, 1, 2).cast("int") - F.substring(left, 1, 2).cast("int")
+
+    def hashes(print_: Column, skipped: Column) -> Column:
+        start = F.lit(3) + F.greatest(skipped, F.lit(0)) * PARTS * DIGITS
+        return F.regexp_extract_all(F.substring(print_, start, F.length(print_)), F.lit("." * DIGITS), 0)
+
+    empty = F.lit("0" * DIGITS)
+    equal = F.zip_with(hashes(left, further), hashes(right, -further), lambda a, b: F.when((a != empty) | (b != empty), a == b))
+    share = F.try_divide(F.size(F.filter(equal, lambda same: same)), F.size(F.filter(equal, lambda same: same.isNotNull())))
+    return F.when(left == right, 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
