@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,35 +11,54 @@ from hearth.functions.numeric import round_half_even, sum0
 from hearth.sources.sinks import stored
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
-    """Exact median per group (the mean of the two middle values for an even count).
+#: A quantile found by a sketch lies within this fraction of the rows from the exact one.
+SKETCH_ERROR = 1e-4
 
-    No task ever holds a whole group.
 
-    Rows are range-partitioned on (keys, value), so a hot group is spread over many
-    partitions, and sorted within each. The sorted projection is stored in the
-    shared folder so that its partitioning is seen once. Per partition and group
-    (a chunk) the row count and first position are aggregated; a window over these
-    few chunk rows gives each chunk's offset in its group, hence every row's rank.
-    Only the one or two middle rows of each group are kept; an even count averages
-    the two middle values.
+def exact_medians(df: DataFrame, keys: Sequence[str], medians: Mapping[str, Column | str],
+                  aggregates: Sequence[Column] = (), margin: float = 20 * SKETCH_ERROR) -> DataFrame:
+    """One row per group with the given aggregates and the exact median of each value.
+
+    An even count gives the mean of the two middle values, a group without values null.
+    Null values do not count; null keys form a group like any other.
+
+    No task ever holds a whole group. The first pass computes the aggregates and, from a
+    mergeable sketch, two values close around each median. The second counts the rows below
+    and above them, and only ranks the few values between. Should a middle row lie outside,
+    which the sketch's error bound excludes, its groups are searched again in a wider range.
     """
-    proj = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ordered = stored(proj.repartitionByRange(*keys, "_v").sortWithinPartitions(*keys, "_v")
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()))
-    chunks = ordered.groupBy("_pid", *keys).agg(F.count("*").alias("_cn"), F.min("_pos").alias("_start"))
-    in_group = Window.partitionBy(*keys)
-    chunks = (chunks
-              .withColumn("_before", F.coalesce(F.sum("_cn").over(
-                  in_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("_n", F.sum("_cn").over(in_group)))
-    ranked = (ordered.join(chunks, ["_pid", *keys])
-              .withColumn("_rank", F.col("_before") + F.col("_pos") - F.col("_start")))
-    lower = F.floor((F.col("_n") - 1) / 2)
-    upper = F.ceil((F.col("_n") - 1) / 2)
-    middle = ranked.where((F.col("_rank") == lower) | (F.col("_rank") == upper))
-    return middle.groupBy(*keys).agg(F.avg("_v").alias(alias))
+    values = {name: (F.col(c) if isinstance(c, str) else c).cast("double") for name, c in medians.items()}
+    quantiles = F.array(F.lit(max(0.5 - margin, 0.0)), F.lit(min(0.5 + margin, 1.0)))
+    around = [F.percentile_approx(v, quantiles, int(1 / SKETCH_ERROR)).alias(f"_{i}") for i, v in enumerate(values.values())]
+    groups = stored(df.groupBy(*keys).agg(*aggregates, *around))
+    both = F.struct(*keys) if keys else F.lit(True)
+    brackets = groups.select(both.alias("_group"), F.array(*[F.col(f"_{i}") for i in range(len(values))]).alias("_around"))
+
+    rows = df.select(both.alias("_row"), F.posexplode(F.array(*values.values())).alias("_which", "_v")).where("_v IS NOT NULL")
+    low, high = F.col("_around")[F.col("_which")][0], F.col("_around")[F.col("_which")][1]
+    side = F.when(F.col("_v") < low, -1).when(F.col("_v") > high, 1).otherwise(0)
+    counts = (rows.join(brackets, F.col("_row") == F.col("_group"))
+              .select("_group", "_which", side.alias("_side"), F.when(side == 0, F.col("_v")).alias("_v"))
+              .groupBy("_group", "_which", "_side", "_v").agg(F.count("*").alias("_n")))
+    one = Window.partitionBy("_group", "_which")
+    upto = F.sum("_n").over(one.orderBy("_side", "_v"))
+    ranked = counts.select("*", upto.alias("_upto"), F.sum("_n").over(one).alias("_all"))
+    lower, upper = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    holds = [(F.col("_upto") >= rank) & (F.col("_upto") - F.col("_n") < rank) for rank in (lower, upper)]
+    found = ranked.where(holds[0] | holds[1]).groupBy("_group").agg(
+        F.max(F.col("_side") != 0).alias("_missed"),
+        *[((F.max(F.when(holds[0] & (F.col("_which") == i), F.col("_v")))
+            + F.max(F.when(holds[1] & (F.col("_which") == i), F.col("_v")))) / 2).alias(name)
+          for i, name in enumerate(values)])
+    kept = [c for c in groups.columns if c not in {f"_{i}" for i in range(len(values))}]
+    result = stored(groups.join(found, both == F.col("_group"), "left").select(*kept, *values, "_missed"))
+    missed = result.where("_missed")
+    if missed.isEmpty():
+        return result.drop("_missed")
+    again = missed.select(both.alias("_group"))
+    wider = exact_medians(df.join(again, both == F.col("_group"), "left_semi"), keys, medians, aggregates,
+                          max(10 * margin, SKETCH_ERROR))
+    return result.where("NOT coalesce(_missed, false)").drop("_missed").unionByName(wider)
 
 
 def grouped_stats(df: DataFrame, keys: Sequence[str], value: str, digits: int | None = None,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearth.config import ENERGY_CLASSES
 from hearth.functions.dates import year_from_quarter
 from hearth.functions.numeric import round_half_even
-from hearth.operators.aggregate import exact_median
+from hearth.operators.aggregate import exact_medians
 from hearth.operators.relational import require_columns
 from hearth.plans.lake_sql import with_gold
 from hearth.schemas import GOLD, GOLD_PARTITIONS
@@ -30,8 +30,8 @@ def sales_by_quarter(sales: DataFrame) -> DataFrame:
     require_columns(sales, SILVER_SALES_REQUIRED, "silver sales")
     cells = sales.select(F.col("code_departement").alias("departement"), "trimestre", "prix_m2")
     keys = ["departement", "trimestre"]
-    base = cells.groupBy(*keys).agg(F.count("*").alias("nb_ventes"), F.avg("prix_m2").alias("_mean"))
-    agg = base.join(exact_median(cells, keys, "prix_m2", "_median"), keys, "left")
+    agg = exact_medians(cells, keys, {"_median": "prix_m2"},
+                        [F.count("*").alias("nb_ventes"), F.avg("prix_m2").alias("_mean")])
     return agg.select(*keys, "nb_ventes",
                       round_half_even("_median", 0).alias("prix_m2_median"),
                       round_half_even("_mean", 0).alias("prix_m2_mean"))

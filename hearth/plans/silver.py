@@ -64,17 +64,15 @@ def select_sale_files(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
     return records.where(F.col("file_path").isin(*chosen_sale_files(records, years, all_files)))
 
 
-def _sale_parts(records: DataFrame) -> DataFrame:
-    return records.select(
-        "file_path",
-        F.col("date_mutation").alias("_date_raw"),
-        F.col("valeur_fonciere").alias("_value_raw"),
-        F.col("surface_reelle_bati").alias("_surface_raw"),
-        "code_departement", "code_commune", "type_local",
-        parse_decimal_comma("valeur_fonciere").alias("_value"),
-        parse_decimal_comma("surface_reelle_bati").alias("_surface"),
-        parse_day_first_date("date_mutation").alias("_date"),
-    )
+def _sale_parts(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The fields that the line rules read, with each number and date parsed once."""
+    raw = records.select(
+        *keep, "code_departement", "code_commune", "type_local", "date_mutation",
+        F.col("valeur_fonciere").alias("_value_raw"), F.col("surface_reelle_bati").alias("_surface_raw"))
+    return pinned_select(raw, [c for c in raw.columns if c != "date_mutation"], {
+        "_value": parse_decimal_comma("_value_raw"),
+        "_surface": parse_decimal_comma("_surface_raw"),
+        "_date": parse_day_first_date("date_mutation")})
 
 
 def _sale_reason(departments: Sequence[str]) -> Column:
@@ -109,7 +107,7 @@ def in_year_folders(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS) ->
 
 def clean_sale_lines(records: DataFrame, departments: Sequence[str] = DEFAULT_DEPARTMENTS) -> DataFrame:
     """The line rules of :func:`clean_sales` applied to already chosen lines."""
-    parts = _sale_parts(records)
+    parts = _sale_parts(records.where(F.col("code_departement").isin(*departments)))
     kept = parts.where(_sale_reason(departments).isNull())
     return kept.select(
         F.col("code_departement"),
@@ -131,7 +129,7 @@ def sales_reject_counts(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS
     Kept lines plus every count equal the lines read, so the cleaning loses nothing
     silently.
     """
-    parts = _sale_parts(select_sale_files(records, years, all_files))
+    parts = _sale_parts(select_sale_files(records, years, all_files), ["file_path"])
     return (parts.select("file_path", _sale_reason(departments).alias("reason"))
             .where(F.col("reason").isNotNull())
             .groupBy("file_path", "reason").agg(F.count("*").alias("nb_lignes")))

@@ -8,7 +8,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from hearth.operators.aggregate import exact_median
+from hearth.operators.aggregate import exact_medians
 from hearth.operators.joins import commune_pairs
 from hearth.operators.relational import pinned_select
 from hearth.plans.discount import discount_from_pairs
@@ -23,19 +23,28 @@ def skewed_values(seed: int = 7):
     return rows
 
 
-def brute_medians(rows):
-    groups: dict[str, list[float]] = {}
-    for k, v in rows:
-        if v is not None:
-            groups.setdefault(k, []).append(v)
-    return {k: statistics.median(vs) for k, vs in groups.items()}
+@pytest.mark.parametrize("margin", [0.0, 0.002, 0.5])
+def test_exact_medians_match_brute_force(spark, margin):
+    """Also with no margin around the approximate median, so that groups are searched again."""
+    rng = random.Random(1)
+    rows = [(*row, rng.choice([None, 1.0, 2.5, 7.0])) for row in skewed_values()]
+    rows += [(None, 2.0, None), (None, 5.0, None), ("none", None, None)]
+    rows += [("large", rng.random(), rng.random()) for _ in range(30_000)]
+    df = spark.createDataFrame(rows, "k string, v double, w double").repartition(5)
+    got = {r.k: tuple(r)[1:] for r in exact_medians(
+        df, ["k"], {"m": "v", "of_w": F.when(F.col("w") > 0.25, F.col("w"))}, [F.count("*").alias("n")], margin).collect()}
+    expected = {}
+    for key in {k for k, *_ in rows}:
+        group = [(v, w) for k, v, w in rows if k == key]
+        columns = [v for v, _ in group if v is not None], [w for _, w in group if w is not None and w > 0.25]
+        expected[key] = (len(group), *(statistics.median(c) if c else None for c in columns))
+    assert got == expected
 
 
-def test_exact_median_matches_brute_force(spark):
-    rows = skewed_values()
-    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
-    got = {r.k: r.median for r in exact_median(df, ["k"], "v").collect()}
-    assert got == pytest.approx(brute_medians(rows))
+def test_exact_median_of_a_whole_table(spark):
+    df = spark.range(1000)
+    assert [tuple(r) for r in exact_medians(df, [], {"m": "id"}).collect()] == [(499.5,)]
+    assert exact_medians(df.limit(0), ["id"], {"m": "id"}).count() == 0
 
 
 def test_commune_pairs_equal_explicit_pairs(spark):
