@@ -16,8 +16,10 @@ from hearth.config import DEFAULT_CERTIFICATE_END, DEFAULT_CERTIFICATE_START, DE
 from hearth.plans import (
     anticipation,
     discount,
+    exports,
     hedonic,
     landing,
+    local,
     premium,
     quality,
     refresh,
@@ -28,6 +30,7 @@ from hearth.plans import (
     temporal,
 )
 from hearth.plans import gold as gold_plan
+from hearth.schemas import SILVER_SALES_PARTITIONS
 from hearth.session import output_dir
 from hearth.sources import bronze
 from hearth.sources.sinks import stored
@@ -401,6 +404,40 @@ def extract_certificates(spark: SparkSession, root: str) -> DataFrame:
                                        DEFAULT_CERTIFICATE_START, DEFAULT_CERTIFICATE_END)
 
 
+# Commune scale and repeated exports --------------------------------------------------------
+
+def suspect_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Silver sales priced out of all proportion to comparable ones."""
+    return local.suspect_sales(silver_sales(spark, root))
+
+
+def commune_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Median prices by property type and energy ratings per commune."""
+    return local.commune_indicators(silver_sales(spark, root), silver_certificates(spark, root))
+
+
+def local_energy_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Price change with the share of poor ratings, across each department's communes."""
+    return local.local_energy_effect(silver_sales(spark, root), silver_certificates(spark, root))
+
+
+def merge_sale_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Silver sales merged from all exports of the default years, written partitioned."""
+    merged = stored(exports.merge_sale_exports(_landing(spark, root).sale_records()))
+    refresh.write_silver(merged, lake_paths(spark, root, "merge_sale_exports").silver_sales, SILVER_SALES_PARTITIONS)
+    return merged
+
+
+def sales_reject_counts_all_files(spark: SparkSession, root: str) -> DataFrame:
+    """Kept and rejected lines of every sale file, and how many repeat an earlier file's."""
+    return exports.sales_reject_counts_all_files(_landing(spark, root).sale_records())
+
+
+def gold_all_files(spark: SparkSession, root: str) -> DataFrame:
+    """Gold over every sale file, beside each cell without the re-exports."""
+    return exports.gold_all_files(_landing(spark, root).sale_records(), silver_certificates(spark, root))
+
+
 # Stages that write the lake -------------------------------------------------------------
 
 def lake_paths(spark: SparkSession, root: str, job: str) -> refresh.LakePaths:

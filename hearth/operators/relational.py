@@ -77,6 +77,19 @@ def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def repeat_rows(df: DataFrame, times: str, portion: int = 1000) -> DataFrame:
+    """Each row as often as its column ``times`` says; that column goes.
+
+    A row is first cut into portions, which are dealt to all tasks before they are
+    repeated, so a row with a huge count keeps no task busy alone.
+    """
+    left = F.col(times) - F.col("_portion") * portion
+    portions = df.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col(times) - 1) / portion))).alias("_portion"))
+    dealt = portions.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    repeated = dealt.select("*", F.explode(F.sequence(F.lit(1), F.least(left, F.lit(portion)))).alias("_copy"))
+    return repeated.drop(times, "_portion", "_copy")
+
+
 def except_expected(expected: DataFrame, seen: DataFrame) -> DataFrame:
     """Distinct rows of ``expected`` that ``seen`` lacks."""
     return expected.distinct().join(seen.distinct(), expected.columns, "left_anti")

@@ -57,13 +57,16 @@ def class_shares(certificates: DataFrame, classes: Sequence[str] = ENERGY_CLASSE
                              *[f"classe_{c}" for c in classes], *shares)
 
 
+def with_ratings(cells: DataFrame, certificates: DataFrame) -> DataFrame:
+    """Cells with their year and certificates; columns of gold get gold's types."""
+    joined = cells.join(class_shares(certificates), ["departement", "trimestre"], "left")
+    joined = joined.withColumn("annee", year_from_quarter("trimestre"))
+    return joined.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in GOLD.fields})
+
+
 def gold_indicators(sales: DataFrame, certificates: DataFrame) -> DataFrame:
     """The gold table: sales indicators of every cell with a sale, left-joined to its certificates."""
-    s = sales_by_quarter(sales)
-    c = class_shares(certificates)
-    joined = s.join(c, ["departement", "trimestre"], "left")
-    joined = joined.withColumn("annee", year_from_quarter("trimestre"))
-    return joined.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in GOLD.fields])
+    return with_ratings(sales_by_quarter(sales), certificates).select(*GOLD.fieldNames())
 
 
 def order_gold_columns(gold: DataFrame) -> DataFrame:

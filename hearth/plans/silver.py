@@ -105,9 +105,13 @@ def in_year_folders(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS) ->
     return records.where(sale_year_folder("file_path").isin(*[str(y) for y in years]))
 
 
-def clean_sale_lines(records: DataFrame, departments: Sequence[str] = DEFAULT_DEPARTMENTS) -> DataFrame:
-    """The line rules of :func:`clean_sales` applied to already chosen lines."""
-    parts = _sale_parts(records.where(F.col("code_departement").isin(*departments)))
+def clean_sale_lines(records: DataFrame, departments: Sequence[str] = DEFAULT_DEPARTMENTS,
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """The line rules of :func:`clean_sales` applied to already chosen lines.
+
+    The columns ``keep`` of the lines follow those of silver sales.
+    """
+    parts = _sale_parts(records.where(F.col("code_departement").isin(*departments)), keep)
     kept = parts.where(_sale_reason(departments).isNull())
     return kept.select(
         F.col("code_departement"),
@@ -119,9 +123,16 @@ def clean_sale_lines(records: DataFrame, departments: Sequence[str] = DEFAULT_DE
         price_per_m2("_value", "_surface").alias("prix_m2"),
         F.col("code_commune"),
         F.col("type_local"),
+        *keep,
     )
 
 
+def with_reject_reason(records: DataFrame, departments: Sequence[str] = DEFAULT_DEPARTMENTS,
+                       keep: Sequence[str] = ("file_path",)) -> DataFrame:
+    """The columns ``keep`` of each line and the first rule it fails, null if it is kept."""
+    return _sale_parts(records, keep).select(*keep, _sale_reason(departments).alias("reason"))
+
+
 def sales_reject_counts(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
                         departments: Sequence[str] = DEFAULT_DEPARTMENTS, all_files: bool = False) -> DataFrame:
     """Dropped sale lines per file and first failed rule.
@@ -129,8 +140,8 @@ def sales_reject_counts(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS
     Kept lines plus every count equal the lines read, so the cleaning loses nothing
     silently.
     """
-    parts = _sale_parts(select_sale_files(records, years, all_files), ["file_path"])
-    return (parts.select("file_path", _sale_reason(departments).alias("reason"))
+    lines = select_sale_files(records, years, all_files)
+    return (with_reject_reason(lines, departments)
             .where(F.col("reason").isNotNull())
             .groupBy("file_path", "reason").agg(F.count("*").alias("nb_lignes")))
 
