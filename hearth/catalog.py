@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearth.config import DEFAULT_CERTIFICATE_END, DEFAULT_CERTIFICATE_START, DEFAULT_DEPARTMENTS
 from hearth.plans import (
     anticipation,
+    certificates,
     discount,
     exports,
     hedonic,
@@ -86,9 +87,18 @@ def clean_certificates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_certificates(spark: SparkSession, root: str) -> DataFrame:
-    """Certificates merged across re-fetched batches, the latest landed record winning."""
+    """Certificates merged across re-fetched batches, the latest landed record winning.
+
+    The table is kept: a run merges only files that landed since the last one.
+    """
+    land = _landing(spark, root)
+    return certificates.merge_latest(land.certificate_docs(), land.lake_files(), run_folder(spark, root, "latest_certificates"))
+
+
+def certificate_history(spark: SparkSession, root: str) -> DataFrame:
+    """Energy classes of each certificate over time, kept like :func:`latest_certificates`."""
     land = _landing(spark, root)
-    return silver.latest_certificates(land.certificate_docs(), land.lake_files())
+    return certificates.merge_history(land.certificate_docs(), land.lake_files(), run_folder(spark, root, "certificate_history"))
 
 
 # Gold stage -----------------------------------------------------------------------------
@@ -347,6 +357,14 @@ def gold_metric_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.gold_metric_summary(gold(spark, root))
 
 
+def describe_table(spark: SparkSession, root: str) -> DataFrame:
+    """Columns, values and sample rows of the three landing tables."""
+    land = _landing(spark, root)
+    return (quality.describe_table(land.sale_records(), "sale_records", ["code_departement", "nature_mutation", "type_local"])
+            .union(quality.describe_table(land.certificate_docs(), "certificate_docs", ["file_path"]))
+            .union(quality.describe_table(land.lake_files(), "lake_files", ["content_type"])))
+
+
 def layout_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.layout_check(_landing(spark, root).lake_files())
 
@@ -438,6 +456,12 @@ def gold_all_files(spark: SparkSession, root: str) -> DataFrame:
     return exports.gold_all_files(_landing(spark, root).sale_records(), silver_certificates(spark, root))
 
 
+def land_certificate_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The certificates a landing fetch selects, landed as batch files named by the end of the window."""
+    return landing.land_certificate_batches(extract_certificates(spark, root), run_folder(spark, root, "land_certificate_batches"),
+                                            DEFAULT_CERTIFICATE_END.replace("-", "") + "T000000")
+
+
 # Stages that write the lake -------------------------------------------------------------
 
 def lake_paths(spark: SparkSession, root: str, job: str) -> refresh.LakePaths:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearth.sources.sinks import stored
+
 
 class MissingColumnsError(ValueError):
     """Raised when an input lacks columns a job needs."""
@@ -90,6 +92,22 @@ def repeat_rows(df: DataFrame, times: str, portion: int = 1000) -> DataFrame:
     return repeated.drop(times, "_portion", "_copy")
 
 
+def number_rows(df: DataFrame, keys: Sequence[str], alias: str) -> DataFrame:
+    """Number the rows of each group 1, 2, 3 ... without gaps, in any order.
+
+    No task holds a whole group: each counts its own rows of a group, and the counts of the
+    tasks before it say where its numbers begin.
+    """
+    placed = stored(df.sortWithinPartitions(*keys).select(
+        "*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_place")))
+    group = F.struct(*keys)
+    runs = placed.groupBy(group.alias("_group"), F.col("_task").alias("_run")).agg(F.count("*").alias("_n"), F.min("_place").alias("_start"))
+    before = Window.partitionBy("_group").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("_group", "_run", (F.col("_start") - F.coalesce(F.sum("_n").over(before), F.lit(0)) - 1).alias("_start"))
+    numbered = placed.join(starts, (F.col("_task") == F.col("_run")) & (group == F.col("_group")))
+    return numbered.select(*df.columns, (F.col("_place") - F.col("_start")).alias(alias))
+
+
 def except_expected(expected: DataFrame, seen: DataFrame) -> DataFrame:
     """Distinct rows of ``expected`` that ``seen`` lacks."""
     return expected.distinct().join(seen.distinct(), expected.columns, "left_anti")

@@ -1,4 +1,5 @@
-"""Landing of raw files: routing sale files that wait under ``incoming/``.
+"""Landing of raw files: routing sale files that wait under ``incoming/``, and cutting
+selected certificates into batch files.
 
 Senders drop sale exports under ``incoming/`` with names of their own. A file is
 taken when its extension is one of the accepted ones, written exactly; its year is
@@ -12,9 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.config import ROUTING_EXTENSIONS, ROUTING_YEARS
+from hearth.config import CERTIFICATE_BATCH_SIZE, ROUTING_EXTENSIONS, ROUTING_YEARS
 from hearth.functions.paths import lake_key
-from hearth.operators.relational import require_columns
+from hearth.functions.text import clean_code
+from hearth.operators.relational import number_rows, require_columns
+from hearth.plans.lake_sql import clean_code_sql
+from hearth.sources.bronze import EXTRACT_CERTIFICATES_SQL
+from hearth.sources.sinks import stored
 
 
 def route_sales_files(lake_files: DataFrame, years: Sequence[int] = ROUTING_YEARS,
@@ -38,6 +43,36 @@ def route_sales_files(lake_files: DataFrame, years: Sequence[int] = ROUTING_YEAR
         "landing_prefix", F.concat(F.lit("dvf/"), F.col("annee").cast("string"), F.lit("/")))
 
 
+def land_certificate_batches(records: DataFrame, path: str, fetched: str, batch_size: int = CERTIFICATE_BATCH_SIZE,
+                             max_batches: int | None = None) -> DataFrame:
+    """Land each department's records as numbered JSON array files of at most ``batch_size``.
+
+    Takes rows of :func:`hearth.sources.bronze.extract_certificates`. Batch 3 of department 59
+    goes to ``departement=59/fichier=dpe_batch_0003_<fetched>.json/`` below ``path``; a run
+    replaces what the last one landed there. ``max_batches`` limits a department's batches;
+    records beyond are not landed. Returns records and batches per department, as landed.
+
+    Records are numbered across tasks, so a large department is written by many of them.
+    """
+    columns = records.columns
+    numbered = number_rows(records.withColumn("departement", clean_code("tv016_departement_code")), ["departement"], "_k")
+    batched = numbered.withColumn("lot", F.ceil(F.col("_k") / batch_size))
+    if max_batches is not None:
+        batched = batched.where(F.col("lot") <= max_batches)
+    record = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    batches = stored(batched.groupBy("departement", "lot").agg(F.count("*").alias("n"), F.collect_list(record).alias("records")))
+    name = F.format_string(f"dpe_batch_%04d_{fetched}.json", "lot")
+    array = F.concat(F.lit("["), F.array_join("records", ",\n"), F.lit("]"))
+    (batches.select("departement", name.alias("fichier"), array.alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("departement", "fichier").text(path))
+    return batches.groupBy("departement").agg(F.sum("n").alias("nb_records"), F.count("*").alias("nb_batches"))
+
+
+# DuckDB statement of the totals per department with the default selection and batch size.
+LAND_CERTIFICATE_BATCHES_SQL = f"""
+SELECT {clean_code_sql("tv016_departement_code")} AS departement, count(*) AS nb_records,
+       CAST(ceil(count(*) / {CERTIFICATE_BATCH_SIZE}) AS BIGINT) AS nb_batches
+FROM ({EXTRACT_CERTIFICATES_SQL}) GROUP BY 1"""
 # DuckDB statement of the routing report with the default years and extensions.
 ROUTE_SALES_FILES_SQL = f"""
 WITH listed AS (

@@ -7,6 +7,7 @@ afterwards, so a table is read once whatever the number of columns.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,42 @@ POOR_CLASSES: tuple[str, ...] = ("F", "G")
 MISSING_TEXT: tuple[str, ...] = ("", "NA")
 
 
+# Any table -------------------------------------------------------------------------------
+
+#: Most values listed of a column, and most values that a task keeps track of to find them.
+LISTED_VALUES, TRACKED_VALUES = 20, 4096
+#: Longest part of a value that is shown.
+SHOWN_CHARACTERS = 200
+VALUE_COUNTS = "array<struct<valeur:string,nb:bigint>>"
+
+
+def describe_table(df: DataFrame, name: str, listed: Sequence[str] = (), samples: int = 3) -> DataFrame:
+    """One row per column of a table: type, whether folders partition it, nulls, values and samples.
+
+    ``listed`` names the columns whose most frequent values are counted: exactly, up to about
+    3000 different ones, else nearly. ``exemples`` shows the same few rows in every column. All
+    of it comes from one aggregation whose memory does not depend on the table's size, and a
+    look at the first rows.
+    """
+    first = df.select("_metadata.file_path").first()
+    folders = re.findall(r"/([^/=]+)=[^/]*(?=/)", first[0]) if first else []
+    fields = df.schema.fields
+    shown = {f.name: F.left(F.col(f"`{f.name}`").cast("string"), F.lit(SHOWN_CHARACTERS)) for f in fields}
+    one = df.select(*[c.alias(f"_{i}") for i, c in enumerate(shown.values())]).agg(
+        F.count("*").alias("n"),
+        *[F.count(f"_{i}").alias(f"filled_{i}") for i in range(len(fields))],
+        *[F.approx_count_distinct(f"_{i}").alias(f"distinct_{i}") for i in range(len(fields))],
+        *[F.expr(f"approx_top_k(_{i}, {LISTED_VALUES}, {TRACKED_VALUES})").alias(f"top_{i}") for i, f in enumerate(fields) if f.name in listed])
+    head = df.limit(samples).agg(F.collect_list(F.struct(*[c.alias(f"_{i}") for i, c in enumerate(shown.values())])).alias("rows"))
+    columns = F.array(*[F.struct(
+        F.lit(name).alias("tableau"), F.lit(i + 1).alias("rang"), F.lit(f.name).alias("colonne"), F.lit(f.dataType.simpleString()).alias("type"),
+        F.lit(f.name in folders).alias("partition"), F.col("n").alias("nb_lignes"), (F.col("n") - F.col(f"filled_{i}")).alias("nb_nuls"),
+        F.col(f"distinct_{i}").alias("nb_valeurs_env"),
+        (F.col(f"top_{i}").cast(VALUE_COUNTS) if f.name in listed else F.lit(None).cast(VALUE_COUNTS)).alias("valeurs"),
+        F.col("head")[f"_{i}"].alias("exemples")) for i, f in enumerate(fields)])
+    return one.withColumn("head", scalar(head, "rows")).select(F.inline(columns))
+
+
 # Gold ------------------------------------------------------------------------------------
 
 def gold_schema_check(gold: DataFrame) -> DataFrame:

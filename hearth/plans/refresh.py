@@ -26,7 +26,7 @@ from hearth.schemas import (
     SILVER_SALES,
     SILVER_SALES_PARTITIONS,
 )
-from hearth.sources.sinks import read_csv, read_partitioned, write_csv, write_partitioned, write_whole
+from hearth.sources.sinks import read_csv, read_partitioned, stored, write_csv, write_partitioned, write_whole
 
 # Relative error of the approximate quantiles: a returned value's rank lies within
 # this fraction of the cell size of the requested rank.
@@ -69,12 +69,14 @@ class LakePaths:
 def write_silver(df: DataFrame, path: str, partitions: tuple[str, ...]) -> tuple[int, int]:
     """Replace one whole silver table, then count its rows and partitions.
 
-    When no row survives the table is left empty and the counts are 0 and 0.
+    When no row survives nothing is written: the last table stays and the counts are 0 and 0.
     """
+    if df.isEmpty():
+        return 0, 0
     spark = df.sparkSession
     write_partitioned(df, path, partitions, keep_others=False)
-    stored = read_partitioned(spark, path, df.schema)
-    counts = stored.agg(F.count("*").alias("n"), F.count_distinct(*partitions).alias("p")).first()
+    written = read_partitioned(spark, path, df.schema)
+    counts = written.agg(F.count("*").alias("n"), F.count_distinct(*partitions).alias("p")).first()
     return int(counts["n"]), int(counts["p"])
 
 
@@ -99,8 +101,8 @@ class AnalysisError(RuntimeError):
 
 
 def _discount_tables(sales: DataFrame, certificates: DataFrame, gold: DataFrame) -> dict[str, DataFrame]:
-    return {"energy_discount": discount.energy_discount(sales, certificates),
-            "commune_class_pairs": discount.commune_class_pairs(sales, certificates)}
+    pairs = stored(discount.commune_class_pairs(sales, certificates))
+    return {"energy_discount": discount.discount_from_pairs(pairs), "commune_class_pairs": pairs}
 
 
 def _premium_tables(sales: DataFrame, certificates: DataFrame, gold: DataFrame) -> dict[str, DataFrame]:
@@ -197,21 +199,21 @@ def run_analyses(sales: DataFrame, certificates: DataFrame, gold: DataFrame, out
 def gold_refresh(spark: SparkSession, paths: LakePaths) -> tuple[DataFrame, DataFrame]:
     """Build gold from the written silver folders, write both copies and run the analyses.
 
-    Returns gold as written (the whole copy, read back) and the analysis report.
+    Returns a copy of gold as written, which outlives later runs, and the analysis report.
     """
     sales, certificates = read_silver(spark, paths)
     gold = gold_plan.gold_indicators(sales, certificates)
     gold_plan.write_gold(gold, paths.gold_whole, paths.gold_partitioned)
-    stored = spark.read.schema(GOLD).parquet(paths.gold_whole)
-    report = run_analyses(sales, certificates, stored, paths.analyses)
-    return stored, report
+    rows = stored(spark.read.schema(GOLD).parquet(paths.gold_whole))
+    report = run_analyses(sales, certificates, rows, paths.analyses)
+    return rows, report
 
 
 def export_gold_csv(gold: DataFrame, path: str) -> DataFrame:
-    """Write gold as one CSV file with a header and return the rows read back from it."""
+    """Write gold as one CSV file with a header and return a copy of the rows read back from it."""
     ordered = gold_plan.order_gold_columns(gold)
     write_csv(ordered, path)
-    return read_csv(gold.sparkSession, path, GOLD).select(*ordered.columns)
+    return stored(read_csv(gold.sparkSession, path, GOLD).select(*ordered.columns))
 
 
 def lake_refresh(sales: DataFrame, certificates: DataFrame, paths: LakePaths) -> DataFrame:
@@ -246,17 +248,18 @@ def discover_partitions(spark: SparkSession, path: str) -> DataFrame:
     """Department partitions of a written silver certificate folder, with an overall row.
 
     The folder is listed by reading it with its fixed schema, so the department
-    partition value stays text; files are counted from each row's file path.
+    partition value stays text; files are counted from each row's file path. The report
+    is a copy that outlives later writes to the folder.
     """
-    stored = read_partitioned(spark, path, SILVER_CERTIFICATES).select(
+    rows = read_partitioned(spark, path, SILVER_CERTIFICATES).select(
         F.col("tv016_departement_code").alias("departement"), "classe_consommation_energie",
         F.col("_metadata.file_path").alias("_file"))
-    rolled = stored.rollup("departement").agg(
+    rolled = rows.rollup("departement").agg(
         F.count_distinct("_file").alias("nb_fichiers"), F.count("*").alias("nb_lignes"),
         F.sort_array(F.collect_set("classe_consommation_energie")).alias("classes"),
         F.grouping_id().alias("_gid"))
-    return rolled.select(F.when(F.col("_gid") == 0, F.col("departement")).alias("departement"),
-                         "nb_fichiers", "nb_lignes", "classes")
+    return stored(rolled.select(F.when(F.col("_gid") == 0, F.col("departement")).alias("departement"),
+                                "nb_fichiers", "nb_lignes", "classes"))
 
 
 # DuckDB statements of the reports whose rows follow from the raw tables alone.

@@ -18,7 +18,7 @@ from hearth.functions.paths import lake_key, path_segment
 from hearth.functions.text import clean_code, is_missing_token
 from hearth.operators.relational import pinned_select, require_columns
 from hearth.plans.lake_sql import SILVER_CERTIFICATES_CTE, SILVER_SALES_CTE
-from hearth.schemas import CERTIFICATE_PAYLOAD_FIELDS, SILVER_CERTIFICATES, SILVER_SALES
+from hearth.schemas import SILVER_CERTIFICATES, SILVER_SALES
 from hearth.sources.bronze import dpe_folder, parse_payloads
 
 # Reasons a raw sale line is dropped, in the order they are tried.
@@ -146,17 +146,20 @@ def sales_reject_counts(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS
             .groupBy("file_path", "reason").agg(F.count("*").alias("nb_lignes")))
 
 
-def clean_certificates(docs: DataFrame, departments: Sequence[str] = DEFAULT_DEPARTMENTS) -> DataFrame:
+def clean_certificates(docs: DataFrame, departments: Sequence[str] = DEFAULT_DEPARTMENTS,
+                       keep: Sequence[str] = ()) -> DataFrame:
     """Silver certificates: records of the chosen department folders, typed and cleaned.
 
     Codes and classes are normalised with :func:`clean_code`; the cleaned department
     must be in scope and the issue date must begin with a real ``yyyy-mm-dd`` date.
-    Invalid classes and re-fetched duplicates stay; case is kept.
+    Invalid classes and re-fetched duplicates stay; case is kept. The columns ``keep`` of
+    the records follow those of silver certificates.
     """
     require_columns(docs, ("file_path", "payload"), "certificate records")
-    fields = parse_payloads(docs.where(dpe_folder("file_path").isin(*departments)))
+    fields = parse_payloads(docs.where(dpe_folder("file_path").isin(*departments)), keep)
     issued = parse_iso_date_prefix("date_etablissement_dpe")
     cleaned = fields.select(
+        *keep,
         clean_code("tv016_departement_code").alias("tv016_departement_code"),
         issued.alias("date_etablissement_dpe"),
         clean_code("code_insee_commune_actualise").alias("code_insee_commune_actualise"),
@@ -171,35 +174,7 @@ def clean_certificates(docs: DataFrame, departments: Sequence[str] = DEFAULT_DEP
         F.year("date_etablissement_dpe").cast("int").alias("annee"),
         quarter_label("date_etablissement_dpe").alias("trimestre"),
         "date_etablissement_dpe", "code_insee_commune_actualise", "classe_consommation_energie",
-        "classe_estimation_ges", "tr002_type_batiment_description",
-    )
-
-
-def latest_certificates(docs: DataFrame, lake_files: DataFrame) -> DataFrame:
-    """One row per certificate number, from the most recently landed file.
-
-    Re-fetched batches repeat certificates, a few with a new class; the record of
-    the file with the latest upload time wins, then the greater path, then the
-    greater position. The pick is a ``max_by`` aggregation, so a number that occurs
-    in many files is merged by partial aggregation without a sort.
-    """
-    landed = lake_files.select(F.col("path").alias("file_path"), "last_modified")
-    parsed = parse_payloads(docs, ("file_path", "position"))
-    records = (parsed.select("file_path", "position",
-                             F.struct(*CERTIFICATE_PAYLOAD_FIELDS).alias("p"))
-               .where(F.col("p.numero_dpe").isNotNull())
-               .join(landed, "file_path", "left"))
-    order = F.struct(F.col("last_modified"), F.col("file_path"), F.col("position"))
-    best = records.groupBy(F.col("p.numero_dpe").alias("numero_dpe")).agg(
-        F.max_by(F.struct("file_path", "position", "p"), order).alias("r"))
-    return best.select(
-        "numero_dpe",
-        F.col("r.file_path").alias("file_path"),
-        F.col("r.position").alias("position"),
-        parse_iso_date_prefix("r.p.date_etablissement_dpe").alias("date_etablissement_dpe"),
-        clean_code("r.p.code_insee_commune_actualise").alias("code_insee_commune_actualise"),
-        clean_code("r.p.classe_consommation_energie").alias("classe_consommation_energie"),
-        clean_code("r.p.tv016_departement_code").alias("tv016_departement_code"),
+        "classe_estimation_ges", "tr002_type_batiment_description", *keep,
     )
 
 

@@ -78,3 +78,24 @@ GOLD = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in GOLD_SHARE_COLUMNS]
 )
 GOLD_PARTITIONS: tuple[str, ...] = ("departement", "trimestre")
+
+# Kept certificate tables; ``part`` is the part of the table that holds the certificate.
+LATEST_CERTIFICATES = T.StructType([
+    T.StructField("numero_dpe", T.StringType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("vu", T.TimestampType()),
+    T.StructField("date_etablissement_dpe", T.DateType()),
+    T.StructField("code_insee_commune_actualise", T.StringType()),
+    T.StructField("classe_consommation_energie", T.StringType()),
+    T.StructField("tv016_departement_code", T.StringType()),
+    T.StructField("part", T.IntegerType()),
+])
+CERTIFICATE_HISTORY = T.StructType([
+    T.StructField("numero_dpe", T.StringType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("classe", T.StringType()),
+    T.StructField("valide_du", T.TimestampType()),
+    T.StructField("valide_au", T.TimestampType()),
+    T.StructField("part", T.IntegerType()),
+])

@@ -9,8 +9,9 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +20,7 @@ from hearth.functions.dates import parse_iso_date_start
 from hearth.functions.paths import lake_key, path_segment
 from hearth.functions.text import clean_code
 from hearth.operators.relational import pinned_select
-from hearth.schemas import CERTIFICATE_PAYLOAD, CERTIFICATE_PAYLOAD_FIELDS, SALE_RECORD_COLUMNS
+from hearth.schemas import CERTIFICATE_DOCS, CERTIFICATE_PAYLOAD, CERTIFICATE_PAYLOAD_FIELDS, SALE_RECORD_COLUMNS, SALE_RECORDS
 
 
 def header_to_column(header: str) -> str:
@@ -27,30 +28,43 @@ def header_to_column(header: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
 
 
-def read_sales_text(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+def sales_text_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+    """Each pipe-delimited sale file with its header line and its number of lines below it.
+
+    One pass over all files; blank lines do not count.
+    """
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths)).where("value <> ''").select(
+        F.col("_metadata.file_path").alias("file_path"), "value",
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"))
+    return lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"), (F.count("*") - 1).alias("nb_lignes"))
+
+
+def read_sales_text(spark: SparkSession, paths: Sequence[str] | str, files: Sequence[Row] | None = None) -> DataFrame:
     """Read pipe-delimited sale files with a header line, every field as text.
 
     Columns are bound by header name, never by position, and named as in the
     ``sale_records`` table; absent columns are null and unknown ones are dropped.
-    ``NA`` stays text here, the cleaning decides what is missing.
+    ``NA`` stays text here, the cleaning decides what is missing. Files with the same
+    header are read together; ``files`` takes the collected rows of
+    :func:`sales_text_files` if they are at hand.
     """
-    reader = spark.read.option("sep", "|").option("header", True).option("mode", "PERMISSIVE")
-    files = spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles()
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for file in files:
-        layouts.setdefault(tuple(reader.csv(file).columns), []).append(file)
-    return reduce(DataFrame.unionAll, [_bound_columns(reader.csv(same)) for same in layouts.values()])
+    layouts: dict[str, list[str]] = {}
+    for file in sales_text_files(spark, paths).collect() if files is None else files:
+        layouts.setdefault(file["header"], []).append(unquote(file["file_path"]))
+    return reduce(DataFrame.unionAll, [_bound_columns(spark, header, same) for header, same in layouts.items()],
+                  spark.createDataFrame([], SALE_RECORDS))
 
 
-def _bound_columns(raw: DataFrame) -> DataFrame:
+def _bound_columns(spark: SparkSession, header: str, files: list[str]) -> DataFrame:
     """The columns of ``sale_records`` from files that share one header line."""
-    renamed = {c: header_to_column(c) for c in raw.columns}
-    cols = [F.col("_metadata.file_path").alias("file_path")]
-    for name in SALE_RECORD_COLUMNS:
-        source = next((c for c, r in renamed.items() if r == name), None)
-        cols.append(F.col(f"`{source}`").cast("string").alias(name) if source
-                    else F.lit(None).cast("string").alias(name))
-    return raw.select(*cols)
+    names = header.split("|")
+    # A name that comes twice counts where it stands first.
+    fields = [name if name not in names[:i] else f"{name} {i}" for i, name in enumerate(names)]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in fields])
+    raw = spark.read.schema(schema).option("sep", "|").option("escape", '"').option("header", True).csv(files)
+    bound = {header_to_column(name): raw[i] for i, name in reversed(list(enumerate(fields)))}
+    return raw.select(F.col("_metadata.file_path").alias("file_path"),
+                      *[bound.get(c, F.lit(None).cast("string")).alias(c) for c in SALE_RECORD_COLUMNS])
 
 
 def read_certificate_json(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
@@ -60,6 +74,8 @@ def read_certificate_json(spark: SparkSession, paths: Sequence[str] | str) -> Da
     record's JSON text as ``payload``. A batch holds at most one batch size of
     records, so one file fits in one task.
     """
+    if not paths:
+        return spark.createDataFrame([], CERTIFICATE_DOCS)
     files = spark.read.option("wholetext", True).text(paths if isinstance(paths, str) else list(paths))
     records = F.from_json(F.col("value"), T.ArrayType(T.StringType()))
     return (files
@@ -114,20 +130,12 @@ def extract_certificates(docs: DataFrame, departments: Sequence[str], start: str
             .select(*CERTIFICATE_FIELDS))
 
 
-def absent_fields(docs: DataFrame, fields: Sequence[str] = CERTIFICATE_FIELDS) -> DataFrame:
-    """Requested fields that no record of a file carries, one row per file and field.
-
-    A key counts as carried when it occurs in a record, even with a null value.
-    """
-    present = docs.select(
-        "file_path",
-        F.map_keys(F.from_json("payload", T.MapType(T.StringType(), T.StringType()))).alias("keys"),
-    )
-    seen = present.groupBy("file_path").agg(
-        *[F.max(F.array_contains("keys", f).cast("int")).alias(f) for f in fields])
-    stacked = seen.select("file_path", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("champ"), F.col(f).alias("seen")) for f in fields])).alias("s"))
-    return stacked.where(F.coalesce(F.col("s.seen"), F.lit(0)) == 0).select("file_path", F.col("s.champ").alias("champ"))
+def certificate_files(docs: DataFrame, fields: Sequence[str] = CERTIFICATE_FIELDS) -> DataFrame:
+    """Each certificate file with its number of records and, sorted, the requested fields that
+    none of them carries. A key counts as carried even with a null value."""
+    keys = F.json_object_keys("payload")
+    absent = F.array(*[F.when(~F.max(F.coalesce(F.array_contains(keys, f), F.lit(False))), f) for f in sorted(fields)])
+    return docs.groupBy("file_path").agg(F.count("*").alias("nb_lignes"), F.array_compact(absent).alias("champs_absents"))
 
 
 def dpe_folder(path: Column | str) -> Column:

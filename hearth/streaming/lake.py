@@ -14,9 +14,11 @@ only their gold partitions are replaced. A late row therefore updates its old ce
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearth.config import DEFAULT_DEPARTMENTS, DEFAULT_YEARS
 from hearth.plans import gold as gold_plan
@@ -77,18 +79,23 @@ def stream_clean_certificates(spark: SparkSession, landing: str, silver_path: st
 def refresh_cells(touched: DataFrame, sales_path: str, certificates_path: str, gold_path: str) -> None:
     """Recompute the gold cells named in ``touched`` (departement, trimestre) and replace them.
 
-    Both silver tables are read as stored and cut down to the touched cells by a
-    semi join before any aggregation; the gold write replaces only those cells'
-    partitions.
+    The touched cells, at most one for each department and quarter, become a literal filter on
+    the silver tables' partition columns, so only their folders are read; the gold write replaces
+    only those cells' partitions.
     """
     spark = touched.sparkSession
-    cells = touched.select("departement", "trimestre").distinct()
-    sales = read_partitioned(spark, sales_path, SILVER_SALES)
-    certificates = read_partitioned(spark, certificates_path, SILVER_CERTIFICATES)
-    sales = sales.join(cells.withColumnRenamed("departement", "code_departement"),
-                       ["code_departement", "trimestre"], "left_semi")
-    certificates = certificates.join(cells.withColumnRenamed("departement", "tv016_departement_code"),
-                                     ["tv016_departement_code", "trimestre"], "left_semi")
+    quarters: dict[str, list[str]] = {}
+    for cell in touched.select("departement", "trimestre").distinct().collect():
+        quarters.setdefault(cell["departement"], []).append(cell["trimestre"])
+    if not quarters:
+        return
+
+    def cut(path: str, schema: T.StructType, department: str) -> DataFrame:
+        cells = [(F.col(department) == d) & F.col("trimestre").isin(q) for d, q in quarters.items()]
+        return read_partitioned(spark, path, schema).where(reduce(Column.__or__, cells))
+
+    sales = cut(sales_path, SILVER_SALES, "code_departement")
+    certificates = cut(certificates_path, SILVER_CERTIFICATES, "tv016_departement_code")
     gold = gold_plan.gold_indicators(sales, certificates)
     (gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*GOLD_PARTITIONS).parquet(gold_path))

@@ -54,6 +54,7 @@ def test_silver_counts_follow_the_last_run(spark, tmp_path):
     assert refresh.write_silver(rows, path, ("d", "a")) == (2, 2)
     assert refresh.write_silver(rows.where("d = '34'"), path, ("d", "a")) == (1, 1)
     assert refresh.write_silver(rows.where("false"), path, ("d", "a")) == (0, 0)
+    assert spark.read.parquet(path).count() == 1
 
 
 def test_fit_is_measured_on_single_pairs(spark):
@@ -66,12 +67,11 @@ def test_fit_is_measured_on_single_pairs(spark):
     assert {r.r2 for r in hedonic_price_model(sales, certificates).collect()} == {0.0}
 
 
-def test_results_outlive_other_refreshes(spark, data_dir):
-    root = lake_folder(data_dir, "sf0.001")
-    found = catalog.discover_partitions(spark, root)
-    first = catalog.silver_refresh(spark, root).collect()
-    assert catalog.silver_refresh(spark, root).collect() == first
-    assert found.count() > 1
+@pytest.mark.parametrize("job", ["discover_partitions", "export_gold_csv", "gold_refresh", "silver_refresh"])
+def test_results_outlive_a_rerun(spark, data_dir, job):
+    root = lake_folder(data_dir, "odd")
+    first, second = (getattr(catalog, job)(spark, root) for _ in range(2))
+    assert sorted(map(repr, first.collect())) == sorted(map(repr, second.collect())) != []
 
 
 def test_failing_analysis_is_reported_and_others_run(spark, data_dir, tmp_path):
