@@ -23,9 +23,9 @@ SHARDS = 24
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach."""
-    found = language.identify(docs.withColumn("_text", F.col("text")), language.train(docs), text="_text")
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("bits_per_byte") < NOISE))
-    return kept.select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("whole_text"))
+    found = language.identify(rows, language.train(docs), text="whole_text", keep=["row"])
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("bits_per_byte") < NOISE)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
