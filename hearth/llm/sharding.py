@@ -13,6 +13,7 @@ no shuffle is needed.
 from __future__ import annotations
 
 import heapq
+import json
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -107,7 +108,8 @@ def place_large(rows: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
         if size <= -left:
             heapq.heapreplace(free, (left + size, shard))
             placed.append((text, shard))
-    return rows.sparkSession.createDataFrame(placed, "_text long, large int"), [-left for left, _ in sorted(free, key=lambda f: f[1])]
+    listed = F.from_json(F.lit(json.dumps([{"_text": text, "large": shard} for text, shard in placed])), "array<struct<_text:long,large:int>>")
+    return rows.sparkSession.range(1).select(F.inline(listed)), [-left for left, _ in sorted(free, key=lambda f: f[1])]
 
 
 def first_keys(rows: DataFrame, room: list[int]) -> list[Key]:
