@@ -1,4 +1,4 @@
-"""Aggregations: exact medians at any group size, statistics, counts and rollups."""
+"""Aggregations: exact medians at any group size, extremes and class totals."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.functions.numeric import round_half_even, sum0
+from hearth.functions.numeric import sum0
 from hearth.sources.sinks import stored
 
 
@@ -61,34 +61,6 @@ def exact_medians(df: DataFrame, keys: Sequence[str], medians: Mapping[str, Colu
     return result.where("NOT coalesce(_missed, false)").drop("_missed").unionByName(wider)
 
 
-def grouped_stats(df: DataFrame, keys: Sequence[str], value: str, digits: int | None = None,
-                  prefix: str = "") -> DataFrame:
-    """Mean, sample std, min, max, count and null-skipping sum of ``value`` per group."""
-    def r(c: Column) -> Column:
-        return round_half_even(c, digits) if digits is not None else c
-    v = F.col(value)
-    return df.groupBy(*keys).agg(
-        r(F.avg(v)).alias(f"{prefix}mean"),
-        r(F.stddev_samp(v)).alias(f"{prefix}std"),
-        r(F.min(v)).alias(f"{prefix}min"),
-        r(F.max(v)).alias(f"{prefix}max"),
-        F.count(v).alias(f"{prefix}count"),
-        sum0(v).alias(f"{prefix}sum"),
-    )
-
-
-def value_counts(df: DataFrame, keys: Sequence[str], column: str, count_alias: str,
-                 pct_alias: str, digits: int = 2) -> DataFrame:
-    """Frequencies of the non-null values of ``column`` per group.
-
-    The percentage is over all rows of the group, null values included.
-    """
-    counts = df.groupBy(*keys, column).agg(F.count("*").alias(count_alias))
-    total = F.sum(count_alias).over(Window.partitionBy(*keys)) if keys else F.sum(count_alias).over(Window.partitionBy())
-    with_share = counts.withColumn(pct_alias, round_half_even(F.col(count_alias) / total * 100, digits))
-    return with_share.where(F.col(column).isNotNull())
-
-
 def arg_extreme(key: str, metric: str, highest: bool = True) -> Column:
     """Aggregate giving the key of the highest (or lowest) non-null metric.
 
@@ -112,22 +84,3 @@ def class_totals(df: DataFrame, keys: Sequence[str], classes: Sequence[str],
     """Sum of every class count column per group, nulls skipped (0 if all null), as long rows."""
     sums = df.groupBy(*keys).agg(*[sum0(f"classe_{c}").alias(f"_t_{c}") for c in classes])
     return unpivot_columns(sums, keys, {c: f"_t_{c}" for c in classes}, label, total)
-
-
-def rollup_counts(df: DataFrame, levels: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """Subtotals at every prefix of ``levels`` and a grand total, with the level depth."""
-    gid = F.grouping_id(*levels).alias("_gid")
-    return df.rollup(*levels).agg(*aggs, gid)
-
-
-def collect_members(labels: DataFrame, label: str, member: str, all_labels: Sequence[str]) -> DataFrame:
-    """Sorted members of each label; a label without members gets an empty list.
-
-    The member lists are departments, a bounded set.
-    """
-    spark = labels.sparkSession
-    listed = spark.createDataFrame([(x,) for x in all_labels], [label])
-    grouped = labels.groupBy(label).agg(F.sort_array(F.collect_list(member)).alias("_m"))
-    joined = listed.join(grouped, label, "left")
-    empty = F.array().cast("array<string>")
-    return joined.select(label, F.coalesce("_m", empty).alias("departements"))

@@ -6,14 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_cells(sales_cells: DataFrame, certificate_cells: DataFrame) -> DataFrame:
-    """Left join of per-cell sales to per-cell certificates on department and quarter.
-
-    Cells without certificates keep nulls; cells without sales do not appear.
-    """
-    return sales_cells.join(certificate_cells, ["departement", "trimestre"], "left")
-
-
 def commune_pairs(sales: DataFrame, certificates: DataFrame, sale_key: Column,
                   certificate_key: Column, class_col: Column) -> DataFrame:
     """Sizes of the many-to-many pairing of sales with certificates of the same commune.

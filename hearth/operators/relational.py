@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hearth.sources.sinks import stored
 
@@ -34,33 +33,6 @@ def pinned_select(df: DataFrame, keep: Sequence[str], computed: dict[str, Column
     return df.select(*keep, F.inline(F.array(row)))
 
 
-def resolve_column(df: DataFrame, candidates: Sequence[str]) -> str:
-    """The first spelling of a column that the input has."""
-    for name in candidates:
-        if name in df.columns:
-            return name
-    raise MissingColumnsError(f"none of the columns {', '.join(candidates)} is present")
-
-
-def select_available(df: DataFrame, wanted: Sequence[str],
-                     types: dict[str, T.DataType] | None = None) -> tuple[DataFrame, list[str]]:
-    """Keep the wanted columns in order; absent ones become typed nulls and are reported."""
-    absent = [w for w in wanted if w not in df.columns]
-    cols = [F.col(w) if w in df.columns
-            else F.lit(None).cast((types or {}).get(w, T.StringType())).alias(w) for w in wanted]
-    return df.select(*cols), absent
-
-
-def drop_incomplete(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    """Drop rows missing any of the listed columns."""
-    return df.dropna(subset=list(subset))
-
-
-def filter_in(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    """Keep rows whose ``column`` is exactly one of ``values`` (case matters)."""
-    return df.where(F.col(column).isin(*values))
-
-
 def filter_all_positive(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep rows where every listed column is above 0; a null fails."""
     cond = F.lit(True)
@@ -69,16 +41,6 @@ def filter_all_positive(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
-    """Union by name; a column absent from one batch is null there."""
-    if not frames:
-        raise ValueError("no batch to union")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def repeat_rows(df: DataFrame, times: str, portion: int = 1000) -> DataFrame:
     """Each row as often as its column ``times`` says; that column goes.
 
@@ -108,11 +70,6 @@ def number_rows(df: DataFrame, keys: Sequence[str], alias: str) -> DataFrame:
     return numbered.select(*df.columns, (F.col("_place") - F.col("_start")).alias(alias))
 
 
-def except_expected(expected: DataFrame, seen: DataFrame) -> DataFrame:
-    """Distinct rows of ``expected`` that ``seen`` lacks."""
-    return expected.distinct().join(seen.distinct(), expected.columns, "left_anti")
-
-
 def membership_check(expected: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
     """Compare two sets of codes: one row per code in either, with both memberships.
 
