@@ -5,9 +5,11 @@ takes the few units with the smallest hashes and keeps them in their order in th
 two texts agree in a sketch when they share units in the same order, which follows their edit
 similarity. Texts that agree in one of several sketches are candidates. They are verified by
 aligning their units within a band about the diagonal that is as wide as similar texts need.
+Similarity counts the words that the aligned units cover, so one changed word costs one word
+and not the five units that hold it.
 
 Copies are joined before that. In each bucket of a sketch every text is first compared with
-the text that agrees with the most others and with the text before it, which joins most
+the text that agrees with the most others and with one text before it, which joins most
 groups at two comparisons for each text. Then all texts of a bucket that are still in
 different groups are compared with each other, block by block.
 """
@@ -28,8 +30,11 @@ from hearth.llm.words import BASE, LOWER, mixed, numbered, shingle_hashes, word_
 from hearth.sources.sinks import stored
 
 WORDS, SIMILARITY = 5, 0.8
-#: Sketches of a text, and units in each. At similarity 0.8 a pair is missed once in 5,000.
-SKETCHES, UNITS = 12, 3
+#: Sketches of a text, and units in each. Texts of 20 words that differ in one are missed once
+#: in 20, texts that share four fifths of their units hardly ever.
+SKETCHES, UNITS = 20, 3
+#: Texts of a bucket that are put in order at once.
+CHAIN = 1024
 #: Texts, and units of texts, in a block whose texts are compared at once; both are about.
 BLOCK_TEXTS, BLOCK_UNITS = 128, 1 << 18
 
@@ -71,21 +76,43 @@ def sketches(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def longest_rise(values: np.ndarray) -> np.ndarray:
+    """Places of a longest strictly rising selection of the values."""
+    if (values[1:] > values[:-1]).all():
+        return np.arange(len(values))
+    ends: list[int] = []  # least last value of a selection of each length, and its place
+    last: list[int] = []
+    before = np.empty(len(values), np.int64)
+    for place, x in enumerate(values.tolist()):
+        at = bisect_left(ends, x)
+        before[place] = last[at - 1] if at else -1
+        ends[at : at + 1], last[at : at + 1] = [x], [place]
+    chosen = np.empty(len(ends), np.int64)
+    place = last[-1]
+    for k in range(len(ends) - 1, -1, -1):
+        chosen[k], place = place, before[place]
+    return chosen
+
+
+def covered_words(places: np.ndarray) -> int:
+    """Words in the runs that begin at the given places, which rise."""
+    return int(np.minimum(np.diff(places), WORDS).sum()) + WORDS if len(places) else 0
+
+
 def alignment_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared units of the best alignment, as a part of all units of both texts.
+    """Words that the best alignment of the units covers, as a part of all words of both texts.
 
     The alignment stays in the band that texts of at least SIMILARITY keep to; others get no
     more than their true value.
     """
-    band = (1 - SIMILARITY) / (1 + SIMILARITY) * (len(a) + len(b)) + 1
+    words = len(a) + len(b) + 2 * (WORDS - 1)
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(i - j) <= band
-    order = np.argsort(i[near])
-    ends: list[int] = []  # least last partner of an alignment of each length
-    for x in j[near][order].tolist():
-        at = bisect_left(ends, x)
-        ends[at : at + 1] = [x]
-    return len(ends) / max(len(a) + len(b) - len(ends), 1)
+    near = np.abs(i - j) <= (1 - SIMILARITY) / (1 + SIMILARITY) * words + 1
+    i, j = i[near], j[near]
+    order = np.argsort(i)
+    order = order[longest_rise(j[order])]
+    shared = min(covered_words(i[order]), covered_words(j[order]))
+    return shared / (words - shared)
 
 
 def shared_units(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -111,8 +138,10 @@ def _compare_blocks(rows: pa.Table) -> pa.Table:
     sizes, shared = np.diff(before), shared_units(units, before)
     _, group = np.unique(rows["component"].to_numpy(), return_inverse=True)
     block = rows["block"].to_numpy()
-    # No alignment has more than the shared units.
-    close = shared / np.maximum(sizes[:, None] + sizes - shared, 1) >= SIMILARITY
+    # No alignment covers more words than the shared units hold.
+    words = sizes + WORDS - 1
+    held = np.minimum(shared * WORDS, np.minimum(words[:, None], words))
+    close = held / (words[:, None] + words - held) >= SIMILARITY
     close &= group[:, None] != group
     if rows["low"][0] != rows["high"][0]:
         close &= block[:, None] != block
@@ -173,9 +202,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     held = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(buckets.join(held, "bucket"))
     agreeing = shared.join(shared.groupBy("first").agg(F.sum("n").alias("agreeing")), "first")
-    centres = agreeing.groupBy("bucket").agg(F.max(F.struct("agreeing", -F.col("first"), "first"))["first"].alias("centre"))
-    previous = F.lag("first").over(Window.partitionBy("bucket").orderBy("first"))
-    near = shared.join(centres, "bucket").select("first", "centre", previous.alias("previous"))
+    parts = F.ceil(F.col("n") / CHAIN)
+    centres = agreeing.groupBy("bucket", "n").agg(F.max(F.struct("agreeing", -F.col("first"), "first"))["first"].alias("centre"))
+    centres = centres.select("bucket", "centre", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    dealt = shared.withColumn("part", F.pmod(F.xxhash64("first", F.lit("part")), parts))
+    previous = F.lag("first").over(Window.partitionBy("bucket", "part").orderBy("first"))
+    near = dealt.join(centres, ["bucket", "part"]).select("first", "centre", previous.alias("previous"))
     pairs = near.select(F.explode(F.array("centre", "previous")).alias("a"), F.col("first").alias("b")).where("a <> b").distinct()
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
