@@ -5,9 +5,9 @@ a number gives way to a placeholder of its type. Every run of five template word
 and joined with the benchmark's runs. An item of fewer than nine words is one run, looked for
 in documents' runs of its length. A fixed-size bit table of the benchmark's hashes keeps
 nearly all other runs out of that join. An item counts as found when the document holds at
-least four fifths of its runs and the slots are filled consistently: each value in the item
-stands for one value in the document. One place in the document where both hold is enough,
-so several variants of an item do not hide each other.
+least four fifths of its runs, either with the item's own values or with others that replace
+them one to one: no value of the item has two replacements, and no two share one. One place in
+the document where this holds is enough, so several variants of an item do not hide each other.
 """
 
 from __future__ import annotations
@@ -145,37 +145,47 @@ def _bit_table(runs: DataFrame) -> bytes:
     return table.tobytes()
 
 
+def _replaced_one_to_one(near: DataFrame, spot: list[str]) -> DataFrame:
+    """Whether each spot's hits replace the item's values one to one.
+
+    Where a run of the item may stand at several places, the one counts that is nearest to
+    the spot's most frequent start.
+    """
+    starts = near.groupBy(*spot, "start").count()
+    usual = starts.groupBy(*spot).agg(F.max(F.struct("count", "start"))["start"].alias("usual"))
+    nearest = F.min(F.struct(F.abs(F.col("start") - F.col("usual")), "start", "pairs"))["pairs"]
+    placed = near.join(usual, spot).groupBy(*spot, "item_place").agg(nearest.alias("pairs"))
+    values = placed.select(*spot, F.explode("pairs").alias("p")).select(*spot, "p.*").where("item_slots <> 0").distinct()
+    counts = [F.count_distinct("item_slots"), F.count_distinct("slots")]
+    return values.groupBy(*spot).agg(((F.count("*") == counts[0]) & (F.count("*") == counts[1])).alias("one_to_one"))
+
+
 def find_benchmark(
     df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
-    """One row for each item found in a document: key, item, share and consistency.
+    """One row for each item found in a document: key, item, share and copied.
 
-    share is the part of the item's runs that the document holds; consistency is the part of
-    its slots that are filled as the most frequent filling of the same value (1 without
-    slots). Null and empty texts hold nothing and are found nowhere. Documents or items that
-    repeat a key count as one.
+    share is the part of the item's runs that the document holds, copied the part that it holds
+    with the item's own values. Null and empty texts hold nothing and are found nowhere.
+    Documents or items that repeat a key count as one.
     """
     items = stored(_runs(benchmark, item, item_text).toDF("run", "item", "size", "item_place", "item_slots").distinct())
     lengths = [r["size"] for r in items.select("size").distinct().collect()]  # SHORT at most
     held = _runs(df, key, text, _bit_table(items), lengths).drop("size").distinct()
     sizes = items.groupBy("item").agg(F.count_distinct("run").alias("runs"), (F.max("item_place") + 1).alias("length"))
     start = (F.col("place") - F.col("item_place")).alias("start")
-    hits = stored(held.join(items, "run").select("key", "item", "run", start, F.arrays_zip("item_slots", "slots").alias("pairs")))
+    same, pairs = (F.col("item_slots") == F.col("slots")).alias("same"), F.arrays_zip("item_slots", "slots").alias("pairs")
+    hits = stored(held.join(items, "run").select("key", "item", "run", "item_place", start, same, pairs))
     shares = hits.groupBy("key", "item").agg(F.count_distinct("run").alias("held")).join(sizes, "item")
     shares = shares.where(F.col("held") / F.col("runs") >= SHARE).select("key", "item", "runs", "length")
     # The whole document, one exact start, and starts that differ by less than half the item.
     starts = [F.lit(0), F.col("start"), F.floor(F.col("start") / F.col("length")), F.floor(F.col("start") / F.col("length") + 0.5)]
     spots = F.explode(F.array(*(F.struct(F.lit(i).alias("kind"), x.cast("long").alias("at")) for i, x in enumerate(starts))))
-    near = hits.join(shares, ["key", "item"]).select("key", "item", "run", "runs", "pairs", spots.alias("spot")).select("*", "spot.*")
+    near = hits.join(shares, ["key", "item"]).select(*hits.columns, "runs", spots.alias("spot")).select("*", "spot.*")
     spot = ["key", "item", "kind", "at"]
-    parts = near.groupBy(*spot, "runs").agg(F.count_distinct("run").alias("held"))
-    parts = parts.select(*spot, (F.col("held") / F.col("runs")).alias("share")).where(F.col("share") >= SHARE)
-    slots = near.join(parts, spot, "left_semi").select(*spot, "run", "pairs").distinct()
-    slots = slots.select(*spot, F.explode("pairs").alias("p")).where("p.item_slots <> 0")
-    filled = slots.groupBy(*spot, "p.item_slots", "p.slots").count()
-    best = filled.groupBy(*spot, "item_slots").agg(F.max("count").alias("best"), F.sum("count").alias("all"))
-    steady = best.groupBy(*spot).agg((F.sum("best") / F.sum("all")).alias("consistency"))
-    found = parts.join(steady, spot, "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
-    found = found.where(F.col("consistency") >= SHARE).groupBy("key", "item").agg(F.max(F.struct("share", "consistency")).alias("best"))
-    found = found.select("key", "item", "best.*")
-    return found.select(F.col("key").alias(key), F.col("item").alias(item), "share", "consistency")
+    parts = near.groupBy(*spot, "runs", "run").agg(F.max("same").cast("int").alias("same")).groupBy(*spot, "runs")
+    parts = parts.agg((F.count("*") / F.col("runs")).alias("share"), (F.sum("same") / F.col("runs")).alias("copied")).where(F.col("share") >= SHARE)
+    found = parts.join(_replaced_one_to_one(near.join(parts.where(F.col("copied") < SHARE), spot, "left_semi"), spot), spot, "left")
+    found = found.where((F.col("copied") >= SHARE) | F.coalesce("one_to_one", F.lit(True)))
+    found = found.groupBy("key", "item").agg(F.max(F.struct("share", "copied")).alias("best")).select("key", "item", "best.*")
+    return found.select(F.col("key").alias(key), F.col("item").alias(item), "share", "copied")
