@@ -22,6 +22,7 @@ from hearth.plans import (
     landing,
     local,
     premium,
+    prices,
     quality,
     refresh,
     segments,
@@ -63,10 +64,7 @@ def gold(spark: SparkSession, root: str) -> DataFrame:
     several times, so it is checkpointed to the shared folder: the raw tables are
     cleaned and aggregated once, and the analyses run on the stored rows. 
     """
-    land = _landing(spark, root)
-    table = gold_plan.gold_indicators(silver.clean_sales(land.sale_records()),
-                                      silver.clean_certificates(land.certificate_docs()))
-    return stored(table)
+    return stored(gold_plan.gold_indicators(silver_sales(spark, root), silver_certificates(spark, root)))
 
 
 # Silver stage ---------------------------------------------------------------------------
@@ -342,7 +340,8 @@ def scope_check(spark: SparkSession, root: str) -> DataFrame:
 # Data quality ---------------------------------------------------------------------------
 
 def gold_schema_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality.gold_schema_check(gold(spark, root))
+    """Required and class columns of gold, read from its plan; gold is not computed."""
+    return quality.gold_schema_check(gold_plan.gold_indicators(silver_sales(spark, root), silver_certificates(spark, root)))
 
 
 def gold_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -424,6 +423,16 @@ def extract_certificates(spark: SparkSession, root: str) -> DataFrame:
 
 # Commune scale and repeated exports --------------------------------------------------------
 
+def whole_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales with all their lots, priced by the surface of all of them."""
+    return prices.whole_sales(_landing(spark, root).sale_records())
+
+
+def price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Home prices per department and quarter, whatever communes and types happen to sell."""
+    return prices.price_index(silver_sales(spark, root))
+
+
 def suspect_sales(spark: SparkSession, root: str) -> DataFrame:
     """Silver sales priced out of all proportion to comparable ones."""
     return local.suspect_sales(silver_sales(spark, root))

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from hearth import catalog
-from hearth.plans import anticipation, certificates, discount, exports, gold, landing, local, premium, quality, refresh, segments, serving, silver, spatial, temporal
+from hearth.plans import anticipation, certificates, discount, exports, gold, landing, local, premium, prices, quality, refresh, segments, serving, silver, spatial, temporal
 from hearth.sources import bronze
 
 from conftest import lake_folder
@@ -24,7 +24,7 @@ TABLES = ("sale_records", "certificate_docs", "lake_files", "departments")
 def statements() -> dict[str, str]:
     found = {}
     for module in (silver, gold, discount, premium, temporal, spatial, segments, anticipation, serving, quality,
-                   bronze, landing, local, exports, certificates, refresh):
+                   bronze, landing, local, prices, exports, certificates, refresh):
         for name, value in vars(module).items():
             job = name.removesuffix("_SQL").lower()
             if name.endswith("_SQL") and isinstance(value, str) and hasattr(catalog, job):
@@ -60,7 +60,7 @@ def test_every_query_with_sql_is_found():
 # the analyses all read gold, which the odd folder already exercises.
 RAW_JOBS = ("clean_sales", "sales_reject_counts", "clean_certificates", "gold_indicators",
             "energy_discount", "energy_discount_full_code", "commune_class_pairs", "suspect_sales", "commune_indicators",
-            "local_energy_effect", "merge_sale_exports", "sales_reject_counts_all_files", "gold_all_files",
+            "local_energy_effect", "whole_sales", "merge_sale_exports", "sales_reject_counts_all_files", "gold_all_files",
             "latest_certificates", "certificate_history")
 CASES = [("odd", job) for job in sorted(STATEMENTS)] + [("sf0.001", job) for job in RAW_JOBS]
 
