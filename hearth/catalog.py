@@ -24,6 +24,7 @@ from hearth.plans import (
     premium,
     prices,
     quality,
+    recovery,
     refresh,
     segments,
     serving,
@@ -433,6 +434,11 @@ def price_index(spark: SparkSession, root: str) -> DataFrame:
     return prices.price_index(silver_sales(spark, root))
 
 
+def recover_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sale lines dropped only for the way they are written; the rest goes to a quarantine table."""
+    return recovery.recover_sales(_landing(spark, root).sale_records(), run_folder(spark, root, "sales_quarantine"))
+
+
 def suspect_sales(spark: SparkSession, root: str) -> DataFrame:
     """Silver sales priced out of all proportion to comparable ones."""
     return local.suspect_sales(silver_sales(spark, root))

@@ -64,7 +64,7 @@ def select_sale_files(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
     return records.where(F.col("file_path").isin(*chosen_sale_files(records, years, all_files)))
 
 
-def _sale_parts(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def sale_parts(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The fields that the line rules read, with each number and date parsed once."""
     raw = records.select(
         *keep, "code_departement", "code_commune", "type_local", "date_mutation",
@@ -75,7 +75,7 @@ def _sale_parts(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "_date": parse_day_first_date("date_mutation")})
 
 
-def _sale_reason(departments: Sequence[str]) -> Column:
+def sale_reason(departments: Sequence[str]) -> Column:
     missing = is_missing_token("_value_raw") | is_missing_token("_surface_raw")
     return (F.when(missing, "missing")
             .when(F.col("_value").isNull() | F.col("_surface").isNull(), "not_a_number")
@@ -111,8 +111,8 @@ def clean_sale_lines(records: DataFrame, departments: Sequence[str] = DEFAULT_DE
 
     The columns ``keep`` of the lines follow those of silver sales.
     """
-    parts = _sale_parts(records.where(F.col("code_departement").isin(*departments)), keep)
-    kept = parts.where(_sale_reason(departments).isNull())
+    parts = sale_parts(records.where(F.col("code_departement").isin(*departments)), keep)
+    kept = parts.where(sale_reason(departments).isNull())
     return kept.select(
         F.col("code_departement"),
         F.year("_date").cast("int").alias("annee"),
@@ -130,7 +130,7 @@ def clean_sale_lines(records: DataFrame, departments: Sequence[str] = DEFAULT_DE
 def with_reject_reason(records: DataFrame, departments: Sequence[str] = DEFAULT_DEPARTMENTS,
                        keep: Sequence[str] = ("file_path",)) -> DataFrame:
     """The columns ``keep`` of each line and the first rule it fails, null if it is kept."""
-    return _sale_parts(records, keep).select(*keep, _sale_reason(departments).alias("reason"))
+    return sale_parts(records, keep).select(*keep, sale_reason(departments).alias("reason"))
 
 
 def sales_reject_counts(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
