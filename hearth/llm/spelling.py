@@ -93,11 +93,14 @@ def near_words(words: DataFrame) -> DataFrame:
     a letter of one was replaced by a letter of the other: the words are equally long, and the
     number of letters in each of the two parts is even in one word and odd in the other. So each
     pair meets under one signature.
+
+    There are many signatures to a word, which Spark's size estimates do not know, so the joins
+    are told to shuffle: neither side fits in one machine's memory.
     """
     signed = _signatures(words)
 
     def side(name: str) -> DataFrame:
-        return signed.select("signature", "pair", "odd", F.col("word").alias(name), F.col("n").alias(f"{name}_n"))
+        return signed.select("signature", "pair", "odd", F.col("word").alias(name), F.col("n").alias(f"{name}_n")).hint("merge")
 
     one = side("a").where("NOT pair").drop("pair", "odd").join(side("b").where("NOT pair").drop("pair", "odd"), "signature").where("a < b")
     two = side("a").where("pair AND odd").drop("pair", "odd").join(side("b").where("pair AND NOT odd").drop("pair", "odd"), "signature")
@@ -117,7 +120,7 @@ def spelling_forms(words: DataFrame, times: int = 2) -> DataFrame:
     best = F.min(F.struct((-F.col("other_n")).alias("n"), F.col("other").alias("word")))
     linked = near_words(words.where("word <> ''")).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     usual = F.col("n") * times <= -F.col("best.n")
-    found = words.join(linked, "word", "left").select(
+    found = words.join(linked.hint("merge"), "word", "left").select(
         "word", "n",
         F.when(usual, F.col("best.word")).alias("form"),
         F.when(usual, -F.col("best.n")).alias("form_n"),
@@ -125,7 +128,7 @@ def spelling_forms(words: DataFrame, times: int = 2) -> DataFrame:
     )
     found = stored(found)
     roots = _roots(found.where("form IS NOT NULL").select("word", F.col("form").alias("root")))
-    return found.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return found.join(roots.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
 def _roots(steps: DataFrame) -> DataFrame:
@@ -136,7 +139,7 @@ def _roots(steps: DataFrame) -> DataFrame:
     """
     while True:
         onward = steps.toDF("root", "further")
-        steps = stored(steps.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")))
+        steps = stored(steps.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")))
         moved = steps.where("moved").limit(1).count()
         steps = steps.drop("moved")
         if not moved:

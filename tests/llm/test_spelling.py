@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from hearth.llm import spelling
 from hearth.llm.spelling import count_words, near_words, spelling_forms
+from hearth.sources.sinks import stored
 
 
 def near(a: str, b: str) -> bool:
@@ -32,6 +34,19 @@ def test_near_words_equal_brute_force(spark, words):
     assert set(found) == {(a, words[a], b, words[b]) for a in words for b in words if near(a, b)}
 
 
+def test_joins_gather_no_side(spark, words, monkeypatch):
+    """Tables of words and signatures grow with the texts, however small Spark takes them to be."""
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().toString())
+        return stored(df)
+
+    monkeypatch.setattr(spelling, "stored", noted)
+    noted(spelling_forms(spark.createDataFrame(list(words.items()), "word string, n long")))
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_forms_and_roots_equal_brute_force(spark, words):
     expected = {}
     for a, n in words.items():
