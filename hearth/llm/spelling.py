@@ -55,8 +55,8 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _signatures(words: DataFrame) -> DataFrame:
-    """Signatures of each word: `pair` tells whether two parts are left out or one, `odd`
-    whether the first of the two holds an odd number of letters."""
+    """Signatures of each word: `choice` numbers the parts left out, `pair` tells whether they are
+    two or one, `odd` whether the first of the two holds an odd number of letters."""
     choices = [*combinations(range(PARTS), 1), *combinations(range(PARTS), 2)]
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,16 +73,16 @@ def _signatures(words: DataFrame) -> DataFrame:
             np.add.at(held, (part, owner), 1)
             for number, left_out in enumerate(choices):
                 rest = sums.sum(axis=0, dtype=np.uint64) - sums[list(left_out)].sum(axis=0, dtype=np.uint64)
-                label = np.full(len(listed), number, np.uint64)
                 if len(left_out) == 2:
-                    label += size.astype(np.uint64) * np.uint64(len(choices))
-                signature = mixed(rest + mixed((label + np.uint64(1)) * np.uint64(BASE)))
+                    rest += mixed((size.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
+                signature = mixed(rest)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signature.view(np.int64)), pa.array(np.full(len(listed), len(left_out) == 2)), pa.array(held[left_out[0]] % 2 == 1), *batch.columns],
-                    ["signature", "pair", "odd", "word", "n"],
+                    [pa.array(signature.view(np.int64)), pa.array(np.full(len(listed), number, np.int8)), pa.array(np.full(len(listed), len(left_out) == 2)),
+                     pa.array(held[left_out[0]] % 2 == 1), *batch.columns],
+                    ["signature", "choice", "pair", "odd", "word", "n"],
                 )
 
-    return words.select("word", "n").mapInArrow(sign, "signature long, pair boolean, odd boolean, word string, n long")
+    return words.select("word", "n").mapInArrow(sign, "signature long, choice byte, pair boolean, odd boolean, word string, n long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -92,19 +92,21 @@ def near_words(words: DataFrame) -> DataFrame:
     Where the change touches one part only, the words agree on all others. Where it touches two,
     a letter of one was replaced by a letter of the other: the words are equally long, and the
     number of letters in each of the two parts is even in one word and odd in the other. So each
-    pair meets under one signature.
+    pair meets under one choice of parts. Equal signatures of different choices, or of two parts in
+    words of different length, are chance and do not count.
 
     There are many signatures to a word, which Spark's size estimates do not know, so the joins
     are told to shuffle: neither side fits in one machine's memory.
     """
     signed = _signatures(words)
 
-    def side(name: str) -> DataFrame:
-        return signed.select("signature", "pair", "odd", F.col("word").alias(name), F.col("n").alias(f"{name}_n")).hint("merge")
+    def side(name: str, kind: str) -> DataFrame:
+        return signed.where(kind).select("signature", "choice", F.col("word").alias(name), F.col("n").alias(f"{name}_n")).hint("merge")
 
-    one = side("a").where("NOT pair").drop("pair", "odd").join(side("b").where("NOT pair").drop("pair", "odd"), "signature").where("a < b")
-    two = side("a").where("pair AND odd").drop("pair", "odd").join(side("b").where("pair AND NOT odd").drop("pair", "odd"), "signature")
-    near = stored(one.unionByName(two).where(F.levenshtein("a", "b", 1) == 1).drop("signature"))
+    met = ["signature", "choice"]
+    one = side("a", "NOT pair").join(side("b", "NOT pair"), met).where("a < b")
+    two = side("a", "pair AND odd").join(side("b", "pair AND NOT odd"), met).where("length(a) = length(b)")
+    near = stored(one.unionByName(two).where(F.levenshtein("a", "b", 1) == 1).drop(*met))
     return near.select("a", "a_n", "b", "b_n").union(near.select("b", "b_n", "a", "a_n")).toDF("word", "n", "other", "other_n")
 
 

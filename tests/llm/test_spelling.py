@@ -34,6 +34,13 @@ def test_near_words_equal_brute_force(spark, words):
     assert set(found) == {(a, words[a], b, words[b]) for a in words for b in words if near(a, b)}
 
 
+def test_near_words_meet_once(spark):
+    """Two choices of parts to leave out must not both count a pair."""
+    table = spark.createDataFrame([(w, 3) for w in ("othwh", "rthwh", "thtwh", "thowh")], "word string, n long")
+    found = sorted((r.word, r.other) for r in near_words(table).collect())
+    assert found == [("othwh", "rthwh"), ("rthwh", "othwh"), ("thowh", "thtwh"), ("thtwh", "thowh")]
+
+
 def test_joins_gather_no_side(spark, words, monkeypatch):
     """Tables of words and signatures grow with the texts, however small Spark takes them to be."""
     plans = []
