@@ -36,10 +36,16 @@ from hearth.schemas import (
 from hearth.sources.sinks import read_partitioned
 
 
-def _raw_stream(spark: SparkSession, landing: str, schema, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def _raw_stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None) -> DataFrame:
+    """Files landed in a folder; a micro-batch takes all that wait, or ``files_per_batch``.
+
+    Every micro-batch costs seconds however little it holds, and cleaning needs no memory that
+    grows with it, so a backlog is best read at once.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _run_to_end(df: DataFrame, path: str, checkpoint: str, partitions: Sequence[str]) -> None:
@@ -54,7 +60,7 @@ def _run_to_end(df: DataFrame, path: str, checkpoint: str, partitions: Sequence[
 
 def stream_clean_sales(spark: SparkSession, landing: str, silver_path: str, checkpoint: str,
                        years: Sequence[int] = DEFAULT_YEARS, departments: Sequence[str] = DEFAULT_DEPARTMENTS,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Clean the sale files landed so far into silver sales and return silver as stored.
 
     Every file of a chosen year folder is read; lines are cleaned by the rules of
