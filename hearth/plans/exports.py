@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.config import DEFAULT_DEPARTMENTS, DEFAULT_YEARS
@@ -21,17 +21,19 @@ from hearth.schemas import GOLD, SALE_RECORD_COLUMNS
 
 #: End of the path of a file that repeats an earlier export.
 REEXPORT_SUFFIX = "_maj.txt"
+#: Tasks, about, that count the copies of one line before they are added up.
+SPREAD = 16
 
 
-def _counted_lines(records: DataFrame, years: Sequence[int]) -> tuple[DataFrame, list[str]]:
-    """Distinct lines of each file with their count, and the columns that make them equal.
+def _count_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows with their number ``_n``.
 
-    The count is merged before the shuffle, so a line that fills a third of a file costs no
-    more than any other.
+    Rows are first dealt to parts of limited size: a task that counted the rows of a whole piece
+    of the table would hold nearly all of them in memory, as few are equal. The copies of a row
+    go to several parts, so one that fills a third of a file costs no more than any other.
     """
-    line = [c for c in records.columns if c != "file_path"]
-    counted = silver.in_year_folders(records, years).groupBy("file_path", *line).agg(F.count("*").alias("_n"))
-    return counted.withColumn("_year", silver.sale_year_folder("file_path")), ["_year", *line]
+    dealt = df.withColumn("_part", F.monotonically_increasing_id() % SPREAD).hint("rebalance", *df.columns, "_part")
+    return dealt.groupBy(*df.columns).agg(F.count("*").alias("_n"))
 
 
 def merge_sale_exports(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
@@ -41,18 +43,27 @@ def merge_sale_exports(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
     So a re-export adds its new lines, repeated ones do not count twice, and a copy of a file
     changes nothing. The line rules are those of :func:`hearth.plans.silver.clean_sales`.
     """
-    counted, line = _counted_lines(records.where(F.col("code_departement").isin(*departments)), years)
-    merged = counted.groupBy(*line).agg(F.max("_n").alias("_n"))
+    line = [c for c in records.columns if c != "file_path"]
+    counted = _count_rows(silver.in_year_folders(records.where(F.col("code_departement").isin(*departments)), years))
+    merged = counted.groupBy(silver.sale_year_folder("file_path").alias("_year"), *line).agg(F.max("_n").alias("_n"))
     return repeat_rows(silver.clean_sale_lines(merged, departments, keep=["_n"]), "_n")
 
 
+def _line_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a line's fields, each after its length; a null differs from every text."""
+    fields = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c).cast("string")), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*fields), 256))
+
+
 def sales_reject_counts_all_files(records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
                                   departments: Sequence[str] = DEFAULT_DEPARTMENTS) -> DataFrame:
     """Lines per file and reason, ``kept`` included, and those that an earlier file already holds."""
-    counted, line = _counted_lines(records, years)
-    first = F.min("file_path").over(Window.partitionBy(*line))
-    reasoned = silver.with_reject_reason(counted.withColumn("_first", first), departments, keep=["file_path", "_first", "_n"])
-    return reasoned.groupBy("file_path", F.coalesce("reason", F.lit("kept")).alias("reason")).agg(
+    chosen = silver.in_year_folders(records, years)
+    line = _line_digest([c for c in records.columns if c != "file_path"])
+    marked = chosen.withColumns({"_year": silver.sale_year_folder("file_path"), "_line": line})
+    counted = _count_rows(silver.with_reject_reason(marked, departments, keep=["file_path", "_year", "_line"]))
+    first = F.min("file_path").over(Window.partitionBy("_year", "_line"))
+    return counted.withColumn("_first", first).groupBy("file_path", F.coalesce("reason", F.lit("kept")).alias("reason")).agg(
         F.sum("_n").alias("nb_lignes"),
         F.sum(F.when(F.col("_first") < F.col("file_path"), F.col("_n")).otherwise(0)).alias("nb_repetees"))
 

@@ -32,6 +32,14 @@ def lines():
             + [line(FIRST, street=None), line(SECOND, street=""), line(SECOND, street="rue x"), line(SECOND, street="RUE X ")])
 
 
+@pytest.mark.parametrize("job", [merge_sale_exports, sales_reject_counts_all_files])
+def test_lines_are_dealt_out_before_they_are_counted(spark, lines, job):
+    """Else a task holds the distinct lines of a whole piece of the table in memory."""
+    plan = job(spark.createDataFrame(lines, SALE_RECORDS))._jdf.queryExecution().executedPlan().toString()
+    first_count = plan.rindex("partial_count(1)")
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan[first_count:]
+
+
 def test_each_line_counts_as_in_its_fullest_file(spark, lines):
     def merged(rows):
         return sorted(map(tuple, merge_sale_exports(spark.createDataFrame(rows, SALE_RECORDS)).collect()))
