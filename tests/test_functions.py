@@ -17,6 +17,8 @@ from hearth.functions import (
     round_half_even,
     threshold_label,
 )
+from hearth.functions.paths import in_folders
+from hearth.plans.silver import sale_year_folder
 
 
 def one_column(spark, values, kind="string"):
@@ -75,3 +77,14 @@ def test_threshold_label_first_rule_wins_and_null_fails(spark):
     got = [r[0] for r in one_column(spark, [11.0, 10.0, 4.0, None], "double")
            .select(threshold_label("v", rules, "mid")).collect()]
     assert got == ["high", "mid", "low", "mid"]
+
+
+def test_in_folders_agrees_with_the_parts_of_the_key(spark):
+    """Also for paths made up for this test that only look like a lake's."""
+    paths = ["s3a://b/dvf/2020/x.txt", "s3a:///dvf/2021/", "s3a://b//dvf/2020/x", "s3a://b/dvf/2020", "s3a://dvf/2020/x", "dvf/2020/x", "//dvf/2021/a/b",
+             "dvf://2020/x", "a/s3a://b/dvf/2020/x", "://b/dvf/2020/x", "dvf/20201/x", "dvf/2022/x", "xdvf/2020/x", "dvf//x", "", "a\nb://c/dvf/2020/x", None]
+    df = spark.createDataFrame([(p,) for p in paths], "p string")
+    for names in (["2020", "2021"], [""], []):
+        rows = df.select(in_folders("p", "dvf", names).alias("got"), sale_year_folder("p").isin(*names).alias("due")).collect()
+        assert [bool(r.got) for r in rows] == [bool(r.due) for r in rows]
+    assert len(in_folders("p", "dvf", ["2020", "2021"])._jc.toString()) < len(sale_year_folder("p")._jc.toString()) / 5
