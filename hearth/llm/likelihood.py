@@ -3,21 +3,23 @@
 Each byte is coded bit by bit. Contexts of two, three, four and six bytes are hashed into
 tables of fixed size that count, over the whole training corpus, how often the next bit was
 0 or 1. The predictions are added up as log odds, with weights that a gate selects by how
-well the longer contexts are known; the weights are learned online. A last table refines the
-mixed probability by what followed such predictions. All of it is frozen before texts are
-scored, so a byte's code length depends on the bytes before it alone and is worked out once
-for each distinct string in a batch.
+well the longer contexts are known; the weights are those under which the whole training
+corpus is likeliest. A last table refines the mixed probability by what followed such
+predictions. All of it is frozen before texts are scored, so a byte's code length depends on
+the bytes before it alone and is worked out once for each distinct string in a batch.
 
 Beside it stands a baseline of single words with one added to each count.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,12 @@ ORDERS = (2, 3, 4, 6)
 SLOTS, BLOCK = 1 << 20, 1 << 13
 #: Byte that stands before and after a text; UTF-8 never holds it.
 END = 0xFF
-#: Training texts, about, that the weights are learned from.
-WEIGHT_TEXTS = 300
+#: Strings that travel together.
+CHUNK = 1 << 17
+#: Rounds in which the weights are fitted.
+ROUNDS = 3
+#: Bits seen after which what followed a mixed prediction counts as much as the prediction.
+PRIOR = 32
 GATES, STEPS = 16, 33
 #: Words with more than this part of all training tokens are looked up in the tasks.
 FREQUENT = 1 / (1 << 20)
@@ -75,16 +81,72 @@ def _slots(strings: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]
         yield (last >> np.uint64(b)) & np.uint64(1), slots
 
 
-def _count_bits(texts: DataFrame) -> np.ndarray:
-    """How often each slot was followed by 0 and by 1 in all texts: a table of fixed size."""
+def _numbers(strings: np.ndarray, n: np.ndarray, part: int) -> Iterator[pa.RecordBatch]:
+    """Rows of at most CHUNK strings with their numbers of occurrences, as plain bytes."""
+    for low in range(0, len(strings), CHUNK):
+        some = [pa.array([x[low : low + CHUNK].tobytes()], pa.binary()) for x in (strings, n)]
+        yield pa.RecordBatch.from_arrays([pa.array([part]), *some], ["part", "strings", "n"])
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((len(ORDERS), SLOTS, 2), np.int64)
+
+def _added_up(strings: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct string once, ascending, with the sum of its numbers."""
+    found, often = np.concatenate(strings), np.concatenate(n)
+    order = np.argsort(found)
+    found, often = found[order], often[order]
+    first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+    return found[first], np.add.reduceat(often, first) if len(first) else often
+
+
+def distinct_strings(texts: DataFrame) -> DataFrame:
+    """Every distinct string of all texts, in one row only, and how often it occurs."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, bounds in pieces(batches, "text"):
             found, n = np.unique(_strings(data, bounds)[0], return_counts=True)
+            part = (mixed(found) >> np.uint64(56)).astype(np.uint8)
+            order = np.argsort(part, kind="stable")
+            found, n, ends = found[order], n[order], np.cumsum(np.bincount(part, minlength=256))
+            for i in np.flatnonzero(np.diff(ends, prepend=0)).tolist():
+                own = slice(ends[i - 1] if i else 0, ends[i])
+                yield from _numbers(found[own], n[own], i)
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, strings, n, waiting, held = -1, [], [], 0, 0
+        for rows in batches:
+            for part, some, often in zip(*(rows.column(i).to_pylist() for i in range(3))):
+                if part != number or waiting > held + CHUNK:
+                    if strings:
+                        merged = _added_up(strings, n)
+                        strings, n, waiting, held = [merged[0]], [merged[1]], 0, len(merged[0])
+                    if part != number:
+                        if strings:
+                            yield from _numbers(strings[0], n[0], number)
+                        number, strings, n, waiting, held = part, [], [], 0, 0
+                strings.append(np.frombuffer(some, np.uint64))
+                n.append(np.frombuffer(often, np.int64))
+                waiting += len(strings[-1])
+        if strings:
+            yield from _numbers(*_added_up(strings, n), number)
+
+    kinds = "part long, strings binary, n binary"
+    return stored(texts.mapInArrow(cut, kinds).repartition("part").sortWithinPartitions("part").mapInArrow(merge, kinds))
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for rows in batches:
+        for strings, n in zip(rows.column(1), rows.column(2)):
+            yield np.frombuffer(strings.as_buffer(), np.uint64), np.frombuffer(n.as_buffer(), np.int64)
+
+
+def _count_bits(strings: DataFrame) -> np.ndarray:
+    """How often each slot was followed by 0 and by 1 in all texts: a table of fixed size."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((len(ORDERS), SLOTS * 2), np.int64)
+        for found, n in _chunks(batches):
             for bit, slots in _slots(found):
                 for k, slot in enumerate(slots):
-                    table[k] += np.bincount(slot * 2 + bit.astype(np.int64), n, SLOTS * 2).astype(np.int64).reshape(SLOTS, 2)
+                    np.add.at(table[k], slot * 2 + bit.astype(np.int64), n)
         blocks = table.reshape(-1, BLOCK * 2)
         full = np.flatnonzero(blocks.any(axis=1))
         for low in range(0, len(full), 64):
@@ -105,7 +167,7 @@ def _count_bits(texts: DataFrame) -> np.ndarray:
             yield whole()
 
     kinds = "block long, counts binary"
-    sums = texts.mapInArrow(count, kinds).repartition("block").sortWithinPartitions("block").mapInArrow(add, kinds)
+    sums = strings.mapInArrow(count, kinds).repartition("block").sortWithinPartitions("block").mapInArrow(add, kinds)
     table = np.zeros((len(ORDERS) * SLOTS // BLOCK, BLOCK * 2), np.int64)
     for batch in sums.toArrow().to_batches():
         for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -118,58 +180,77 @@ def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 def _known(n: np.ndarray) -> np.ndarray:
-    return np.searchsorted([1, 4, 32], n, "right").astype(np.uint8)
+    return (n >= 1).astype(np.uint8) + (n >= 4) + (n >= 32)
 
 
 def _step(odds: np.ndarray) -> np.ndarray:
     return np.rint((odds.clip(-8, 8) + 8) * 2).astype(np.int64)
 
 
-def train(texts: DataFrame, key: str = "doc_id", text: str = "text") -> Mixer:
-    """Count bits in all texts, then learn weights and refinement online on some of them.
+def _sums(strings: DataFrame, table: Broadcast, weights: np.ndarray, fit: bool) -> list[np.ndarray]:
+    """What all training bits tell about the mixing, by gate: the slope and the curvature of
+    their log probability in the weights, and for each step the bits seen and the ones in them.
 
-    While it learns, a string's own occurrence is taken from the counts, as if it were new.
-    Null texts count as empty; without any text the model finds every bit even.
+    A string's own occurrence is taken from the counts, as if it were new. Slope and curvature
+    are left out unless weights are to be fitted.
     """
-    rows = texts.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    table = _count_bits(rows.select("text"))
-    share = WEIGHT_TEXTS / max(rows.count(), 1)
-    some = rows.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < share * (1 << 20)).select("text")
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, bounds in pieces(batches, "text"):
-            found, n = np.unique(_strings(data, bounds)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["string", "n"])
+    shapes = [weights.shape, (*weights.shape, weights.shape[1]), (GATES, STEPS), (GATES, STEPS)]
 
-    found = some.mapInArrow(cut, "string long, n long").groupBy("string").agg(F.sum("n").alias("n")).toArrow()
-    strings, n = found["string"].to_numpy().view(np.uint64), found["n"].to_numpy().astype(float)
-    order = np.argsort(mixed(strings))
-    strings, n = strings[order], n[order]
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, curve, seen, ones = sums = [np.zeros(shape) for shape in shapes]
+        by_order = np.ascontiguousarray(weights.T, np.float32)
+        for strings, often in _chunks(batches):
+            for low in range(0, len(strings), 1 << 14):
+                part, n = strings[low : low + (1 << 14)], often[low : low + (1 << 14)].astype(np.float32)
+                for bit, slots in _slots(part):
+                    bit = bit.astype(np.float32)
+                    inputs = np.ones((len(ORDERS) + 1, len(part)), np.float32)
+                    for k, slot in enumerate(slots):
+                        counts = table.value[k].take(slot)
+                        zeros, others = np.maximum(counts.real - (1 - bit), 0), np.maximum(counts.imag - bit, 0)
+                        inputs[k] = _odds(zeros, others)
+                        gate = _known(zeros + others) * np.uint8(4) + (gate if k else np.uint8(0)) // np.uint8(4)
+                    odds = sum(w.take(gate) * x for w, x in zip(by_order, inputs))
+                    one = 1 / (1 + np.exp(-odds.clip(-30, 30)))
+                    cell = gate * np.int64(STEPS) + _step(odds)
+                    seen += np.bincount(cell, n, GATES * STEPS).reshape(seen.shape)
+                    ones += np.bincount(cell, n * bit, GATES * STEPS).reshape(seen.shape)
+                    if not fit:
+                        continue
+                    order, ends = np.argsort(gate, kind="stable"), np.cumsum(np.bincount(gate, minlength=GATES))
+                    inputs, error, spread = inputs.take(order, 1), (n * (bit - one)).take(order), (n * one * (1 - one)).take(order)
+                    for g in np.flatnonzero(np.diff(ends, prepend=0)).tolist():
+                        own = slice(ends[g - 1] if g else 0, ends[g])
+                        slope[g] += (inputs[:, own] * error[own]).sum(1)
+                        curve[g] += np.einsum("in,jn->ij", inputs[:, own] * spread[own], inputs[:, own])
+        yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([x.ravel() for x in sums]).tobytes()], pa.binary())], ["sums"])
+
+    rows = strings.mapInArrow(add, "sums binary").collect()
+    whole = sum((np.frombuffer(row["sums"]) for row in rows), np.zeros(sum(map(math.prod, shapes))))
+    parts = np.split(whole, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
+    return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+
+
+def train(texts: DataFrame, text: str = "text") -> Mixer:
+    """Count the bits of all texts, then fit weights and refinement to all of them.
+
+    Each round improves the weights by Newton's method from sums over all bits, so the result
+    does not depend on how the texts are dealt over tasks. Null texts count as empty; without
+    any text the model finds every bit even.
+    """
+    strings = distinct_strings(texts.select(F.coalesce(F.col(text), F.lit("")).alias("text")))
+    table = _count_bits(strings)
+    shared = texts.sparkSession.sparkContext.broadcast(table.astype(np.float32).view(np.complex64)[..., 0])
     weights = np.full((GATES, len(ORDERS) + 1), 1 / len(ORDERS))
     weights[:, -1] = 0
-    squares = np.full_like(weights, 1e-3)
-    refined = np.tile(1 / (1 + np.exp(8 - np.arange(STEPS) / 2)), (GATES, 1))
-    for low in range(0, len(strings), 2000):
-        part, often = strings[low : low + 2000], n[low : low + 2000]
-        for bit, slots in _slots(part):
-            counts = np.stack([table[k][s] for k, s in enumerate(slots)])
-            counts[:, np.arange(len(part)), bit.astype(np.int64)] -= 1
-            np.maximum(counts, 0, out=counts)
-            inputs = np.vstack([_odds(counts[..., 0], counts[..., 1]), np.ones(len(part))]).T
-            known = _known(counts.sum(-1))
-            gate = known[-1].astype(np.int64) * 4 + known[-2]
-            odds = (inputs * weights[gate]).sum(1)
-            error = (bit - 1 / (1 + np.exp(-odds.clip(-30, 30)))) * often
-            step = np.zeros_like(weights)
-            np.add.at(step, gate, error[:, None] * inputs)
-            squares += step**2
-            weights += 0.05 * step / np.sqrt(squares)
-            cell = gate * STEPS + _step(odds)
-            seen = np.bincount(cell, often, GATES * STEPS)
-            ones = np.bincount(cell, often * bit, GATES * STEPS)
-            # A cell follows what it has seen, the faster the more there is of it.
-            rate = (seen / (seen + 500)).reshape(GATES, STEPS)
-            refined += rate * ((ones / np.maximum(seen, 1)).reshape(GATES, STEPS) - refined)
+    even = np.tile(1 / (1 + np.exp(8 - np.arange(STEPS) / 2)), (GATES, 1))
+    for left in range(ROUNDS, -1, -1):
+        slope, curve, seen, ones = _sums(strings, shared, weights, left > 0)
+        if left:
+            change = np.linalg.solve(curve + np.eye(len(ORDERS) + 1), slope[..., None])[..., 0]
+            weights += change.clip(-1, 1)
+    shared.unpersist()
+    refined = (ones + PRIOR * even) / (seen + PRIOR)
     return Mixer(_odds(table[..., 0], table[..., 1]), _known(table.sum(-1)), weights.astype(np.float32), refined.clip(1e-5, 1 - 1e-5).astype(np.float32))
 
 
@@ -234,7 +315,7 @@ def score_texts(df: DataFrame, training: DataFrame, key: str = "doc_id", text: s
     the text's words and its end; known ones occur in training. Null texts count as empty.
     Keys are whole numbers; base scores of rows that repeat a key are added up.
     """
-    model = df.sparkSession.sparkContext.broadcast(train(training, key, text))
+    model = df.sparkSession.sparkContext.broadcast(train(training, text))
     rows = lambda d: d.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -187,6 +187,17 @@ def test_bytes_after_a_context_add_up_to_one(docs):
     assert (10.0**costs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_mixing_is_fitted_to_all_texts(spark):
+    """A choice of some texts by their keys would fit other weights to the same texts under other keys."""
+    texts = [f"text {i} made up for this test has {i * i} and {i % 7} in it" for i in range(1500)]
+    one, two = (likelihood.train(spark.createDataFrame([(i + k, t) for i, t in enumerate(texts)], "doc_id long, text string")) for k in (0, 10**6))
+    assert np.allclose(one.weights, two.weights, atol=1e-4) and np.allclose(one.refined, two.refined, atol=1e-4)
+    strings = likelihood.distinct_strings(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert sum(np.frombuffer(r.n, np.int64).sum() for r in strings) == sum(len(t) + 1 for t in texts)
+    found = np.concatenate([np.frombuffer(r.strings, np.uint64) for r in strings])
+    assert len(found) == len(np.unique(found))
+
+
 def test_shards_are_even_and_gapless(docs, rows):
     found = sharding.shard_layout(docs, 4).collect()
     assert sum(r["size"] for r in found) == sum(len((t or "").encode()) + 8 for _, t, *_ in rows)
