@@ -115,32 +115,35 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return shared / (words - shared)
 
 
-def shared_units(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Number of units that each two texts share, whatever their order."""
-    n = len(bounds) - 1
-    owner = np.repeat(np.arange(n), np.diff(bounds))
-    _, kind, held = np.unique(units, return_inverse=True, return_counts=True)
-    several = np.flatnonzero(held[kind] > 1)
-    several = several[np.argsort(kind[several], kind="stable")]
-    column = (np.cumsum(held > 1) - 1)[kind[several]]
-    out = np.zeros((n, n))
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        part = slice(*np.searchsorted(column, [low, low + 4096]))
-        holds = np.zeros((n, 4096), np.float32)
-        holds[owner[several[part]], column[part] - low] = 1
-        out += holds @ holds.T
-    return out
+def shared_words(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Words of one text that lie in units of another, whatever their order, for each two texts.
+
+    Counted in both texts; the smaller count stands, and no alignment covers more words.
+    """
+    n, sizes = len(bounds) - 1, np.diff(bounds)
+    kinds, kind = np.unique(units, return_inverse=True)
+    # A text has WORDS - 1 more words than units.
+    words = np.concatenate([[0], np.cumsum(sizes + WORDS - 1)])
+    place = np.arange(len(units)) + np.repeat(np.arange(n) * (WORDS - 1), sizes)
+    held, begins, covered = np.zeros(len(kinds), bool), np.zeros(words[-1], bool), np.zeros((n, n), np.int64)
+    for i in range(n):
+        own = kind[bounds[i] : bounds[i + 1]]
+        held[own] = True
+        begins[place] = held[kind]
+        held[own] = False
+        inside = begins.copy()
+        for k in range(1, WORDS):
+            inside[k:] |= begins[:-k]
+        covered[i] = np.add.reduceat(inside, words[:-1], dtype=np.int64)
+    return np.minimum(covered, covered.T)
 
 
 def _compare_blocks(rows: pa.Table) -> pa.Table:
     """Links (a, b) that join the groups of two blocks' texts, or of one block's."""
     units, before, _ = text_units(*utf8(rows["text"].combine_chunks()))
-    sizes, shared = np.diff(before), shared_units(units, before)
+    words, held = np.diff(before) + WORDS - 1, shared_words(units, before)
     _, group = np.unique(rows["component"].to_numpy(), return_inverse=True)
     block = rows["block"].to_numpy()
-    # No alignment covers more words than the shared units hold.
-    words = sizes + WORDS - 1
-    held = np.minimum(shared * WORDS, np.minimum(words[:, None], words))
     close = held / (words[:, None] + words - held) >= SIMILARITY
     close &= group[:, None] != group
     if rows["low"][0] != rows["high"][0]:

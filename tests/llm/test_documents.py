@@ -146,6 +146,19 @@ def test_all_texts_of_a_bucket_are_compared(spark):
         assert [found.get(i, i) for i in keys] == label and len(set(label)) < len(chains)
 
 
+def test_only_texts_that_share_enough_words_are_aligned(monkeypatch):
+    # Each text replaces another passage of 60 of the same 200 words; the last is a near copy of the first.
+    text, texts = words(70, 200).split(), []
+    for edit in range(3):
+        texts.append(" ".join([*text[: 60 * edit], *words(71 + edit, 60).split(), *text[60 * edit + 60 :]]))
+    texts.append(texts[0] + " end")
+    aligned, align = [], near_duplicates.alignment_similarity
+    monkeypatch.setattr(near_duplicates, "alignment_similarity", lambda a, b: aligned.append(1) or align(a, b))
+    n = len(texts)
+    rows = pa.table({"first": range(n), "component": range(n), "block": [0] * n, "low": [0] * n, "high": [0] * n, "text": texts})
+    assert near_duplicates._compare_blocks(rows).to_pylist() == [{"a": 0, "b": 3}] and len(aligned) == 1
+
+
 def test_languages_are_told_apart(spark):
     sides = {"aa": "bado kilu", "bb": "xerq wytz"}
     rng = random.Random(1)
